@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendline.operators import summaries
+from trendline.operators import summaries, transform
 from trendline.sources import tables
 
 # Summaries of the fact table ---------------------------------------------------
@@ -96,3 +96,105 @@ def chart_size_by_day(spark: SparkSession, root: str) -> DataFrame:
 def localization_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of a region's appearances with a localized title."""
     return summaries.localization_rate(tables.trend_facts(spark, root))
+
+
+# Landed snapshots ---------------------------------------------------------------
+
+
+def latest_chart_day(snaps: DataFrame) -> str | None:
+    """The latest valid chart day among landed documents, as ``yyyy-MM-dd``."""
+    from pyspark.sql import functions as F
+
+    from trendline.sources.snapshots import slice_date
+    row = snaps.select(F.max(slice_date(F.col("extract_date"))).alias("d")).first()
+    return None if row is None or row["d"] is None else row["d"].isoformat()
+
+
+def explode_videos(spark: SparkSession, root: str) -> DataFrame:
+    """One row per element of every landed document version."""
+    return transform.explode_videos(tables.snapshots(spark, root))
+
+
+def flatten_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed element as a typed 25-column fact row, keyed by document and position."""
+    return transform.flatten_trends(tables.snapshots(spark, root))
+
+
+def typed_casts(spark: SparkSession, root: str) -> DataFrame:
+    """Typed counters, sizes, licence flag, publish instant and chart day of every element."""
+    return transform.typed_casts(tables.snapshots(spark, root))
+
+
+def cast_failure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Present and untypable values per raw field."""
+    return transform.cast_failure_report(tables.snapshots(spark, root))
+
+
+def duration_compat(spark: SparkSession, root: str) -> DataFrame:
+    """Positional clock text of every distinct duration."""
+    return transform.duration_profile(tables.snapshots(spark, root), "compat")
+
+
+def duration_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Unit-named HH:MM:SS clock of every distinct duration."""
+    return transform.duration_profile(tables.snapshots(spark, root), "exact")
+
+
+def duration_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds of every distinct duration."""
+    return transform.duration_profile(tables.snapshots(spark, root), "seconds")
+
+
+def duration_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Element counts per category and length class."""
+    return transform.duration_buckets(tables.snapshots(spark, root))
+
+
+def late_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that landed after their chart day."""
+    return transform.late_documents(tables.snapshots(spark, root))
+
+
+def rewritten_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Paths written more than once and whether their chart changed."""
+    return transform.rewritten_documents(tables.snapshots(spark, root))
+
+
+def snapshot_json(spark: SparkSession, root: str) -> DataFrame:
+    """Object name and JSON text of every landed version."""
+    return transform.snapshot_json(tables.snapshots(spark, root))
+
+
+def transform_day(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    """Fact rows of one chart day (default: the latest day landed)."""
+    snaps = tables.snapshots(spark, root)
+    run_date = run_date or latest_chart_day(snaps) or "1970-01-01"
+    return transform.transform_day(snaps, run_date)
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Landed documents against the fact rows of each slice."""
+    return transform.load_reconciliation(tables.snapshots(spark, root), tables.trend_facts(spark, root))
+
+
+def chart_position_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day chart position changes from the landed chart order."""
+    return transform.chart_position_moves(tables.snapshots(spark, root))
+
+
+# Fact-table shaping and quality --------------------------------------------------
+
+
+def conform_table(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows shaped to the declared 28-column table."""
+    return transform.conform_table(tables.trend_facts(spark, root))
+
+
+def key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated or partly null values of the default three-column key."""
+    return transform.key_violations(tables.trend_facts(spark, root))
+
+
+def dedupe_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table without exact duplicate rows."""
+    return transform.dedupe_fact_rows(tables.trend_facts(spark, root))
