@@ -56,4 +56,4 @@ def assert_same(spark_df, root: str, sql: str):
     assert list(spark_df.columns) == [c for c in rel.columns], (spark_df.columns, rel.columns)
     missing = want - got
     extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    assert not missing and not extra, f"missing {str(list(missing.items())[:3])[:600]} extra {str(list(extra.items())[:3])[:600]}"

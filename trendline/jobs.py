@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendline.operators import summaries, transform
+from trendline.operators import quality, summaries, transform
+from trendline.plans import extract
 from trendline.sources import tables
 
 # Summaries of the fact table ---------------------------------------------------
@@ -198,3 +199,58 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_fact_rows(spark: SparkSession, root: str) -> DataFrame:
     """The fact table without exact duplicate rows."""
     return transform.dedupe_fact_rows(tables.trend_facts(spark, root))
+
+
+# Fetched chart pages ---------------------------------------------------------------
+
+
+def _replay(spark: SparkSession, root: str) -> extract.ChartReplay:
+    return extract.ChartReplay(tables.chart_pages(spark, root))
+
+
+def latest_fetch_day(spark: SparkSession, root: str) -> str | None:
+    """The latest chart day among fetched pages, as ``yyyy-MM-dd``."""
+    from pyspark.sql import functions as F
+    row = tables.chart_pages(spark, root).select(F.max("extract_date").alias("d")).first()
+    return None if row is None or row["d"] is None else row["d"].isoformat()
+
+
+def chart_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every run's next-page-token chain, one row per chain page."""
+    return _replay(spark, root).chart_scan()
+
+
+def normalize_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every item of the replayed chains as a flat 26-field video record."""
+    return _replay(spark, root).items()
+
+
+def assemble_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's video ids in chain order; empty when its chain failed."""
+    return _replay(spark, root).snapshots()
+
+
+def failed_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that end with an empty snapshot, with failing place and reason."""
+    return _replay(spark, root).failed_runs()
+
+
+def duplicate_items_within_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Videos listed more than once in one run's chart."""
+    return _replay(spark, root).duplicate_items()
+
+
+def latest_run_per_region_day(spark: SparkSession, root: str) -> DataFrame:
+    """The run that stands for each region and day."""
+    from trendline.sources.pages import page_status
+    return extract.latest_run_per_region_day(page_status(tables.chart_pages(spark, root)))
+
+
+def region_list_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Status of every configured region row."""
+    return quality.region_list_validation(tables.chart_regions(spark, root))
+
+
+def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable or repeated fetched pages with their reason."""
+    return quality.quarantine_bad_pages(tables.chart_pages(spark, root))
