@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendline.operators import quality, summaries, transform
-from trendline.plans import extract
+from trendline.plans import daily, extract
 from trendline.sources import tables
+from trendline.streaming import landing
 
 # Summaries of the fact table ---------------------------------------------------
 
@@ -254,3 +255,101 @@ def region_list_validation(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
     """Unusable or repeated fetched pages with their reason."""
     return quality.quarantine_bad_pages(tables.chart_pages(spark, root))
+
+
+# Sinks and daily jobs -----------------------------------------------------------------
+
+
+def snapshot_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Land the latest version of every path as one JSON document; report what was written."""
+    from pyspark.sql import functions as F
+
+    from trendline.sources import snapshots as sn
+    from trendline.sources import storage
+    latest = sn.chosen_versions(tables.snapshots(spark, root), usable_only=False)
+    storage.write_documents(latest.select("country_code", "extract_date", "videos"),
+                            f"{tables.new_work_dir(spark, 'snapshot_sink')}/raw")
+    return latest.select("path", "doc_id", sn.n_elements().alias("n_videos"),
+                         sn.document_json(F.col("country_code"), F.col("extract_date"), F.col("videos"))
+                         .alias("document"))
+
+
+def fact_partition_write(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fact table partitioned by chart day and region; rows per slice written."""
+    path = f"{tables.new_work_dir(spark, 'fact_partition_write')}/facts"
+    return daily.fact_partition_write(spark, tables.trend_facts(spark, root), path)
+
+
+def merge_fact_slices(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert every usable landed document into a stored copy of the fact table."""
+    from trendline.sources import storage
+    path = f"{tables.new_work_dir(spark, 'merge_fact_slices')}/facts"
+    storage.write_facts(tables.trend_facts(spark, root), path)
+    return daily.merge_fact_slices(spark, tables.snapshots(spark, root), path)
+
+
+def aggregate_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and replace both summary tables; both summaries by level."""
+    targets = daily.Targets(tables.new_work_dir(spark, "aggregate_stats"))
+    return daily.aggregate_stats(spark, tables.trend_facts(spark, root), targets)
+
+
+def extract_day(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    """Land one document per fetchable region for a day (default: the latest fetched day)."""
+    run_date = run_date or latest_fetch_day(spark, root) or "1970-01-01"
+    targets = daily.Targets(tables.new_work_dir(spark, "extract_day"))
+    return daily.land_day(spark, tables.chart_pages(spark, root), tables.chart_regions(spark, root),
+                          run_date, targets)
+
+
+def daily_run(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    """Whole daily run over a stored copy of the fact table (default: the latest fetched day)."""
+    from trendline.sources import storage
+    run_date = run_date or latest_fetch_day(spark, root) or "1970-01-01"
+    targets = daily.Targets(tables.new_work_dir(spark, "daily_run"))
+    storage.write_facts(tables.trend_facts(spark, root), targets.facts)
+    return daily.daily_run(spark, tables.chart_pages(spark, root), tables.chart_regions(spark, root),
+                           storage.read_facts(spark, targets.facts), run_date, targets)
+
+
+# Streams --------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = tables.new_work_dir(spark, job)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _snapshot_source(root: str) -> str:
+    return landing.file_glob(tables.table_path(root, tables.SNAPSHOTS))
+
+
+def incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed documents into a fact table keeping each path's newest usable version."""
+    target, checkpoint = _stream_dirs(spark, "incremental_load")
+    return landing.incremental_load(spark, _snapshot_source(root), target, checkpoint)
+
+
+def stream_channel_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Channel summary maintained as documents land, with retraction of rewritten paths."""
+    target, checkpoint = _stream_dirs(spark, "stream_channel_totals")
+    return landing.stream_channel_totals(spark, _snapshot_source(root), target, checkpoint)
+
+
+def stream_slice_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-path current size, versions and late versions, kept in streaming state."""
+    target, checkpoint = _stream_dirs(spark, "stream_slice_counts")
+    return landing.stream_slice_counts(spark, _snapshot_source(root), target, checkpoint)
+
+
+def stream_landing_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly counts of landed documents, empty documents and elements."""
+    target, checkpoint = _stream_dirs(spark, "stream_landing_windows")
+    return landing.stream_landing_windows(spark, _snapshot_source(root), target, checkpoint)
+
+
+def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots assembled from fetched pages as they arrive."""
+    target, checkpoint = _stream_dirs(spark, "stream_page_ingest")
+    source = landing.file_glob(tables.table_path(root, tables.CHART_PAGES))
+    return landing.stream_page_ingest(spark, source, target, checkpoint)
