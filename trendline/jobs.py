@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendline.operators import quality, summaries, transform
+from trendline.operators import approx, channels, coverage, models, quality, summaries, transform, trends
 from trendline.plans import daily, extract
 from trendline.sources import tables
 from trendline.streaming import landing
@@ -353,3 +353,106 @@ def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
     target, checkpoint = _stream_dirs(spark, "stream_page_ingest")
     source = landing.file_glob(tables.table_path(root, tables.CHART_PAGES))
     return landing.stream_page_ingest(spark, source, target, checkpoint)
+
+
+# Chart dynamics, channel identity, estimates and models ---------------------------------
+
+
+def video_trend_summary(spark: SparkSession, root: str) -> DataFrame:
+    """First and last chart day, days, regions and best views of every video."""
+    return trends.video_trend_summary(tables.trend_facts(spark, root))
+
+
+def trend_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive chart days of a video in one region."""
+    return trends.trend_streaks(tables.trend_facts(spark, root))
+
+
+def view_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Change in a video's views since its previous chart day in the region."""
+    return trends.view_growth(tables.trend_facts(spark, root))
+
+
+def widest_reach_videos(spark: SparkSession, root: str) -> DataFrame:
+    """The videos charting in the most regions on each day."""
+    return trends.widest_reach_videos(tables.trend_facts(spark, root))
+
+
+def first_trending_country(spark: SparkSession, root: str) -> DataFrame:
+    """Each video's first chart day and the regions charting it that day."""
+    return trends.first_trending_country(tables.trend_facts(spark, root))
+
+
+def publish_to_trend_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days from publication to a video's first chart day."""
+    return trends.publish_to_trend_lag(tables.trend_facts(spark, root))
+
+
+def chart_entries_exits(spark: SparkSession, root: str) -> DataFrame:
+    """Videos entering, leaving and staying in each region's chart day over day."""
+    return trends.chart_entries_exits(tables.trend_facts(spark, root))
+
+
+def country_chart_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Shared videos and Jaccard overlap of two regions' charts on a day."""
+    return trends.country_chart_similarity(tables.trend_facts(spark, root))
+
+
+def blocked_but_trending(spark: SparkSession, root: str) -> DataFrame:
+    """Appearances contradicting the video's own region restriction."""
+    return trends.blocked_but_trending(tables.trend_facts(spark, root))
+
+
+def channel_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Display names used by several channel ids."""
+    return channels.channel_name_collisions(tables.trend_facts(spark, root))
+
+
+def channel_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Channel ids seen under several names, in order of first use."""
+    return channels.channel_renames(tables.trend_facts(spark, root))
+
+
+def video_attribute_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Videos whose title, channel, duration or category changes between appearances."""
+    return channels.video_attribute_drift(tables.trend_facts(spark, root))
+
+
+def channel_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of channel ids linked by shared display names."""
+    return channels.channel_identity_clusters(tables.trend_facts(spark, root))
+
+
+def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Videos and appearances per normalised tag."""
+    return channels.tag_frequency(tables.trend_facts(spark, root))
+
+
+def approx_distinct_videos_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct videos per region."""
+    return approx.approx_distinct_videos_by_country(tables.trend_facts(spark, root))
+
+
+def approx_view_quantiles_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate view percentiles per region."""
+    return approx.approx_view_quantiles_by_country(tables.trend_facts(spark, root))
+
+
+def approx_top_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Most used normalised tags."""
+    return approx.approx_top_tags(tables.trend_facts(spark, root))
+
+
+def views_age_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, least-squares line of log views on age in days."""
+    return models.views_age_regression(tables.trend_facts(spark, root))
+
+
+def predict_trend_days(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted chart days of every video from its first chart day."""
+    return models.predict_trend_days(tables.trend_facts(spark, root))
+
+
+def region_day_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Configured region-days with no usable landed chart."""
+    return coverage.region_day_coverage(tables.snapshots(spark, root), tables.chart_regions(spark, root))
