@@ -11,6 +11,7 @@ starts only after the previous one committed, and every load is idempotent:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,10 @@ class Targets:
     def reports(self) -> str:
         return f"{self.root}/reports"
 
+    def report(self, name: str) -> str:
+        """A fresh folder for one invocation's report, so earlier results stay readable."""
+        return f"{self.reports}/{name}-{uuid.uuid4().hex[:12]}"
+
 
 def rebuild_summaries(spark: SparkSession, facts: DataFrame, targets: Targets) -> DataFrame:
     """Rebuild both summaries from the whole fact table and replace both tables.
@@ -57,7 +62,7 @@ def rebuild_summaries(spark: SparkSession, facts: DataFrame, targets: Targets) -
     result is staged once and then split into the two tables.
     """
     both = summaries.both_summaries(facts)
-    staged = f"{targets.reports}/summaries"
+    staged = targets.report("summaries")
     storage.replace_table(both, staged)
     both = storage.read_parquet(spark, staged)
     channel = both.where(F.col("level") == "channel").select("channel_name", *summaries.CHANNEL_MEASURES)
@@ -81,7 +86,7 @@ def land_day(spark: SparkSession, pages: DataFrame, regions: DataFrame, run_date
     """
     replay = ChartReplay(pages)
     report = extract_day(replay, regions, run_date)
-    report_path = f"{targets.reports}/extract-{run_date}"
+    report_path = targets.report(f"extract-{run_date}")
     storage.replace_table(report, report_path)
     report = storage.read_parquet(spark, report_path)
     docs = day_documents(replay, report)
@@ -118,7 +123,7 @@ def daily_run(spark: SparkSession, pages: DataFrame, regions: DataFrame, facts:
                    F.when(F.col("status") == "ok", F.coalesce("rows_loaded", F.lit(0))).otherwise(F.lit(0))
                    .cast("bigint").alias("rows_loaded"),
                    F.coalesce("rows_replaced", F.lit(0)).cast("bigint").alias("rows_replaced")))
-    out_path = f"{targets.reports}/daily-{run_date}"
+    out_path = targets.report(f"daily-{run_date}")
     storage.replace_table(out, out_path)
     # A region whose fetch succeeded with zero videos still replaces its slice:
     # its old rows are dropped by overwriting the slice with nothing.
@@ -128,7 +133,7 @@ def daily_run(spark: SparkSession, pages: DataFrame, regions: DataFrame, facts:
         keep = facts.where(F.col("extract_date") != day).unionByName(
             facts.where(F.col("extract_date") == day).join(
                 ok_regions, "country_code", "left_anti"))
-        staged = f"{targets.reports}/facts-{run_date}"
+        staged = targets.report(f"facts-{run_date}")
         storage.write_facts(keep.unionByName(load), staged)
         storage.write_facts(storage.read_facts(spark, staged), targets.facts)
     else:
@@ -165,3 +170,24 @@ def usable_slices(snaps: DataFrame) -> DataFrame:
     """(extract_date, country_code) of every path with a non-empty version."""
     chosen = chosen_versions(snaps, usable_only=True)
     return chosen.select(slice_date(F.col("extract_date")).alias("extract_date"), "country_code").distinct()
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------------
+
+def _flatten_chosen_sql() -> str:
+    from trendline.operators import transform as t
+    body = t.FLATTEN_TRENDS_SQL.split("from el", 1)[0].split("select doc_id, pos, ", 1)[1]
+    return f"""with {t.CHOSEN_CTE},
+el as (select doc_id, path, landed_at, country_code, extract_date, unnest(videos) as v from chosen)
+select {body} from el"""
+
+
+USABLE_FACT_ROWS_SQL = _flatten_chosen_sql()
+
+MERGE_FACT_SLICES_SQL = f"""with new_rows as ({USABLE_FACT_ROWS_SQL}),
+slices as (select distinct extract_date, country_code from new_rows)
+select * from trend_facts f where not exists (select 1 from slices s where s.extract_date is not distinct from f.extract_date
+  and s.country_code is not distinct from f.country_code)
+union all select * from new_rows"""
+
+FACT_PARTITION_WRITE_SQL = """select extract_date, country_code, count(*) as rows from trend_facts group by all"""

@@ -72,7 +72,10 @@ def read_bare_documents(spark: SparkSession, root: str, day: str) -> DataFrame:
 
 
 def _facts_writer(facts: DataFrame):
-    return (facts.select(*FACT_COLUMNS).repartition(*SLICE_COLUMNS).write
+    # REBALANCE groups rows by slice so small slices land in one file each,
+    # while adaptive execution splits a skewed slice over several tasks
+    # instead of letting one task write it whole.
+    return (facts.select(*FACT_COLUMNS).hint("rebalance", *SLICE_COLUMNS).write
             .partitionBy(*SLICE_COLUMNS))
 
 

@@ -291,3 +291,31 @@ def stream_page_ingest(spark: SparkSession, source: str, target: str, checkpoint
                                          "video_ids array<string>")
     return spark.read.parquet(ingest.emitted_path).select("run_id", "country_code", "extract_date", "n_videos",
                                                           "video_ids")
+
+
+# Reference SQL (DuckDB) for the final state of each stream -----------------------------
+
+def _sql() -> dict[str, str]:
+    from trendline.operators import summaries
+    from trendline.plans.daily import USABLE_FACT_ROWS_SQL
+    from trendline.plans.extract import ASSEMBLE_SNAPSHOTS_SQL
+    from trendline.operators.transform import DATE_SQL
+    channel = summaries.CHANNEL_STATS_SQL.replace("from trend_facts", "from incremental")
+    return {
+        "incremental_load": USABLE_FACT_ROWS_SQL,
+        "stream_channel_totals": f"with incremental as ({USABLE_FACT_ROWS_SQL}) {channel}",
+        "stream_page_ingest": ASSEMBLE_SNAPSHOTS_SQL,
+        "stream_slice_counts": f"""select path,
+  {DATE_SQL.format(c='arg_max(extract_date, (landed_at, doc_id))')} as extract_date,
+  arg_max(country_code, (landed_at, doc_id)) as country_code,
+  cast(coalesce(arg_max(len(videos), (landed_at, doc_id)) filter (where len(videos) > 0), 0) as integer) as n_videos,
+  count(*) as versions,
+  count(*) filter (where cast(timezone('UTC', landed_at) as date) > {DATE_SQL.format(c='extract_date')}) as late_versions
+from snapshots group by path""",
+        "stream_landing_windows": """select time_bucket(interval 1 hour, timezone('UTC', landed_at)) as window_start,
+  count(*) as documents, count(*) filter (where len(videos) = 0) as empty_documents, sum(len(videos)) as elements
+from snapshots group by 1""",
+    }
+
+
+STREAM_SQL = _sql()
