@@ -46,32 +46,30 @@ def first_appearance_features(facts: DataFrame) -> DataFrame:
         F.coalesce(F.col("long_clock").cast("double"), F.lit(0.0)).alias("long_clock"))
 
 
-FEATURES = ["regions", "log_views", "log_likes", "log_comments", "age", "category", "long_clock"]
+FEATURES = ["regions", "log_views", "log_likes", "log_comments", "age", "long_clock"]
 
 
 def predict_trend_days(facts: DataFrame, holdout_fraction: float = 0.2, seed: int = 7) -> DataFrame:
     """Predicted days in the charts for every video, from its first chart day.
 
-    A gradient-boosted tree regressor (Spark ML, trained on executors) is fit
-    on videos whose first day falls before the last ``holdout_fraction`` of
-    the calendar span; later videos are held out.  Returns video_id,
-    first_date, days (observed), predicted_days and split.
+    A regularised linear regression (Spark ML, trained on executors over
+    standardised features) is fit on most videos; a ``holdout_fraction`` of them, chosen by a hash of the
+    video id so the split is stable across runs, is held out for evaluation.
+    Returns video_id, first_date, days (observed), predicted_days and split.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
+    from pyspark.ml.regression import LinearRegression
 
     data = first_appearance_features(facts)
-    lo, hi = data.agg(F.min("first_date"), F.max("first_date")).first()
-    if lo is None:
-        raise ValueError("no chart appearances to learn from")
-    cut = lo + (hi - lo) * (1 - holdout_fraction)
+    bucket = F.pmod(F.xxhash64("video_id", F.lit(seed)), F.lit(1000))
     data = data.withColumn(
-        "split", F.when(F.col("first_date") <= F.lit(cut), F.lit("train")).otherwise(F.lit("test")))
+        "split", F.when(bucket >= int(holdout_fraction * 1000), F.lit("train")).otherwise(F.lit("test")))
     data = data.withColumn("label", F.col("days").cast("double"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxDepth=4, maxIter=30, seed=seed),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
+                         standardization=True),
     ]).fit(data.where(F.col("split") == "train"))
     scored = model.transform(data)
     return scored.select("video_id", "first_date", "days",
