@@ -71,11 +71,38 @@ def read_bare_documents(spark: SparkSession, root: str, day: str) -> DataFrame:
 # Fact table ---------------------------------------------------------------------------
 
 
+ROWS_PER_FILE = 2_000_000
+
+
+def slice_layout(facts: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rows tagged with a write bucket so that no slice is written by one task alone.
+
+    Rows per slice are counted first (two narrow columns, partially
+    aggregated); a slice of n rows gets ceil(n / rows_per_file) hash buckets.
+    Small slices stay in one bucket, and so in one file; a hot slice is spread
+    over as many writers as its size needs.
+    """
+    f = facts.select(*FACT_COLUMNS)
+    sizes = f.groupBy(*SLICE_COLUMNS).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("buckets"))
+    sizes = sizes.select(*[F.col(c).alias(f"slice_{c}") for c in SLICE_COLUMNS], "buckets")
+    on = F.col("extract_date").eqNullSafe(F.col("slice_extract_date")) & F.col("country_code").eqNullSafe(
+        F.col("slice_country_code"))
+    tagged = f.join(sizes, on, "left").select(*FACT_COLUMNS, "buckets")
+    return tagged.withColumn("bucket", F.pmod(F.xxhash64(*FACT_COLUMNS), F.col("buckets"))).drop("buckets")
+
+
+def _write_tasks(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _facts_writer(facts: DataFrame):
-    # REBALANCE groups rows by slice so small slices land in one file each,
-    # while adaptive execution splits a skewed slice over several tasks
-    # instead of letting one task write it whole.
-    return (facts.select(*FACT_COLUMNS).hint("rebalance", *SLICE_COLUMNS).write
+    # An explicit task count keeps the write parallel however small the data
+    # (adaptive coalescing would otherwise fold thousands of slice files into
+    # one task); slice and bucket keep each file to one slice.
+    laid = slice_layout(facts)
+    return (laid.repartition(_write_tasks(laid), *SLICE_COLUMNS, "bucket").drop("bucket").write
             .partitionBy(*SLICE_COLUMNS))
 
 
