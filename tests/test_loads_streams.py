@@ -138,3 +138,8 @@ def test_extract_and_daily_run_are_idempotent(spark):
             assert loaded == replaced
     assert set(a) == {r.country_code for r in jobs.region_list_validation(spark, root).where(
         "status = 'ok' and enabled").select(F.col("code").alias("country_code")).collect()}
+
+
+def test_daily_run_report_matches_sql(spark):
+    root = data_dir("odd")
+    assert_same(jobs.daily_run(spark, root), root, daily.DAILY_RUN_SQL)

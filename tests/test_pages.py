@@ -94,3 +94,9 @@ def test_chain_rules(spark):
     assert 4 not in snaps
     dups = {(r.run_id, r.video_id): (r.n, r.first_pos) for r in replay.duplicate_items().collect()}
     assert dups == {(1, "a"): (2, 0)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_extract_day_matches_sql(spark, scale):
+    root = data_dir(scale)
+    assert_same(jobs.extract_day(spark, root), root, extract.EXTRACT_DAY_SQL)

@@ -90,3 +90,10 @@ def test_transform_day_empty_day_keeps_schema(spark):
     assert out.count() == 0
     assert [f.name for f in out.schema.fields] == [f.name for f in FACT_TABLE.fields]
     assert [f.dataType for f in out.schema.fields] == [f.dataType for f in FACT_TABLE.fields]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_transform_day_matches_sql(spark, scale):
+    from trendline.plans import daily
+    root = data_dir(scale)
+    assert_same(jobs.transform_day(spark, root), root, daily.TRANSFORM_DAY_SQL)

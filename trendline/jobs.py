@@ -168,10 +168,13 @@ def snapshot_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transform_day(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    """Fact rows of one chart day (default: the latest day landed)."""
+    """Fact rows of one chart day (default: the latest day landed), appended to a fact table."""
+    from trendline.sources import storage
     snaps = tables.snapshots(spark, root)
     run_date = run_date or latest_chart_day(snaps) or "1970-01-01"
-    return transform.transform_day(snaps, run_date)
+    rows = transform.transform_day(snaps, run_date)
+    storage.append_facts(rows, f"{tables.new_work_dir(spark, 'transform_day')}/facts")
+    return rows
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -174,12 +174,17 @@ def usable_slices(snaps: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) ----------------------------------------------------------------
 
+def _fact_select_sql() -> str:
+    """The 25 fact columns of the reference flatten, as a select list over ``el``."""
+    from trendline.operators import transform as t
+    return t.FLATTEN_TRENDS_SQL.split("select doc_id, pos, ", 1)[1].rsplit("from el", 1)[0]
+
+
 def _flatten_chosen_sql() -> str:
     from trendline.operators import transform as t
-    body = t.FLATTEN_TRENDS_SQL.split("from el", 1)[0].split("select doc_id, pos, ", 1)[1]
     return f"""with {t.CHOSEN_CTE},
 el as (select doc_id, path, landed_at, country_code, extract_date, unnest(videos) as v from chosen)
-select {body} from el"""
+select {_fact_select_sql()} from el"""
 
 
 USABLE_FACT_ROWS_SQL = _flatten_chosen_sql()
@@ -191,3 +196,24 @@ select * from trend_facts f where not exists (select 1 from slices s where s.ext
 union all select * from new_rows"""
 
 FACT_PARTITION_WRITE_SQL = """select extract_date, country_code, count(*) as rows from trend_facts group by all"""
+
+TRANSFORM_DAY_SQL = f"""with run as (select strftime(max(case when regexp_matches(extract_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+    then try_cast(extract_date as date) end), '%Y-%m-%d') as d from snapshots),
+latest as (select * from (select s.*, row_number() over (partition by path order by landed_at desc, doc_id desc) as r
+    from snapshots s, run where starts_with(s.path, run.d || '/')) where r = 1),
+el as (select doc_id, path, landed_at, country_code, extract_date, unnest(videos) as v from latest)
+select {_fact_select_sql()} from el"""
+
+
+def _daily_run_sql() -> str:
+    from trendline.plans.extract import EXTRACT_DAY_SQL
+    return f"""with rep as ({EXTRACT_DAY_SQL}),
+held as (select country_code, count(*) as n from trend_facts where extract_date = (select max(extract_date) from chart_pages)
+         group by all)
+select rep.country_code, rep.run_id, rep.status,
+  cast(case when rep.status = 'ok' then rep.n_videos else 0 end as bigint) as rows_loaded,
+  cast(coalesce(held.n, 0) as bigint) as rows_replaced
+from rep left join held using (country_code)"""
+
+
+DAILY_RUN_SQL = _daily_run_sql()

@@ -210,3 +210,19 @@ LATEST_RUN_PER_REGION_DAY_SQL = """with p as (
 select region as country_code, extract_date, arg_max(run_id, (coalesce(p0, first_fetch), run_id)) as run_id,
        count(distinct run_id) as n_runs
 from p where region <> '' group by all"""
+
+EXTRACT_DAY_SQL = f"""with recursive {PAGE_STATUS_SQL}, {RUN_OUTCOME_SQL},
+run_day as (select max(extract_date) as d from chart_pages),
+reg as (select list_pos, enabled, nullif(upper(regexp_replace(region_code, '^\\s+|\\s+$', '', 'g')), '') as code
+        from chart_regions),
+wanted as (select distinct code as country_code from reg r where code is not null and regexp_matches(code, '^[A-Z]{{2}}$')
+           and enabled and not exists (select 1 from reg r2 where r2.code = r.code and r2.list_pos < r.list_pos)),
+per_run as (select run_id, region, max(fetched_at) filter (where page_no = 0) as p0 from flagged, run_day
+            where extract_date = run_day.d and region <> '' group by all),
+chosen as (select region as country_code, arg_max(run_id, (p0 is not null, p0, run_id)) as run_id from per_run group by all),
+ids as (select run_id, flatten(list(coalesce(ids, []) order by seq)) as ids from chain group by run_id)
+select w.country_code, (select d from run_day) as extract_date, c.run_id,
+  cast(case when o.reason is null then coalesce(len(i.ids), 0) else 0 end as integer) as n_videos,
+  case when c.run_id is null then 'missing' when o.reason is null then 'ok' else 'failed' end as status
+from wanted w left join chosen c using (country_code) left join outcome o on o.run_id = c.run_id
+left join ids i on i.run_id = c.run_id"""
