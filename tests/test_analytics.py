@@ -25,6 +25,7 @@ CASES = [
     (jobs.channel_identity_clusters, channels.CHANNEL_IDENTITY_CLUSTERS_SQL),
     (jobs.views_age_regression, models.VIEWS_AGE_REGRESSION_SQL),
     (jobs.region_day_coverage, coverage.REGION_DAY_COVERAGE_SQL),
+    (jobs.channel_category_mix, channels.CHANNEL_CATEGORY_MIX_SQL),
 ]
 
 

@@ -100,3 +100,9 @@ def test_chain_rules(spark):
 def test_extract_day_matches_sql(spark, scale):
     root = data_dir(scale)
     assert_same(jobs.extract_day(spark, root), root, extract.EXTRACT_DAY_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fetch_health_matches_sql(spark, scale):
+    root = data_dir(scale)
+    assert_same(jobs.fetch_health(spark, root), root, extract.FETCH_HEALTH_SQL)

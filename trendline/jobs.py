@@ -459,3 +459,13 @@ def predict_trend_days(spark: SparkSession, root: str) -> DataFrame:
 def region_day_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Configured region-days with no usable landed chart."""
     return coverage.region_day_coverage(tables.snapshots(spark, root), tables.chart_regions(spark, root))
+
+
+def fetch_health(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, pages, repeated fetches, failed runs and fetch time per region and day."""
+    return extract.fetch_health(_replay(spark, root))
+
+
+def channel_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each category in every channel id's appearances."""
+    return channels.channel_category_mix(tables.trend_facts(spark, root))

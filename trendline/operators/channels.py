@@ -96,3 +96,16 @@ reach(src, dst) as (select channel_id, channel_id from (select distinct channel_
   union select r.src, l.dst from reach r join link l on l.src = r.dst),
 c as (select src as channel_id, min(dst) as cluster_id from reach group by src)
 select channel_id, cluster_id, count(*) over (partition by cluster_id) as size from c"""
+
+
+def channel_category_mix(facts: DataFrame) -> DataFrame:
+    """Share of each category in every channel id's appearances (null category a group of its own)."""
+    from pyspark.sql import Window
+    per = (facts.where(F.col("channel_id").isNotNull())
+           .groupBy("channel_id", "category_id").agg(F.count(F.lit(1)).alias("rows")))
+    return per.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("channel_id")))
+
+
+CHANNEL_CATEGORY_MIX_SQL = """select channel_id, category_id, count(*) as rows,
+  count(*) / sum(count(*)) over (partition by channel_id) as share
+from trend_facts where channel_id is not null group by channel_id, category_id"""

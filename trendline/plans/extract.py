@@ -226,3 +226,51 @@ select w.country_code, (select d from run_day) as extract_date, c.run_id,
   case when c.run_id is null then 'missing' when o.reason is null then 'ok' else 'failed' end as status
 from wanted w left join chosen c using (country_code) left join outcome o on o.run_id = c.run_id
 left join ids i on i.run_id = c.run_id"""
+
+
+def fetch_health(replay: ChartReplay) -> DataFrame:
+    """Per region and chart day: runs, pages, repeated fetches, failed runs and the standing run's fetch time.
+
+    A repeated fetch is a page whose run, page number and body equal an
+    earlier fetch.  The standing run is the one with the latest first-page
+    fetch (ties larger run id); fetch_seconds spans its first to last page.
+    """
+    st = replay.status.where(F.col("region") != "")
+    pages = st.groupBy("region", "extract_date").agg(
+        F.count_distinct("run_id").alias("runs"), F.count(F.lit(1)).alias("pages"))
+    body_key = replay.pages.select("page_id", F.md5(F.coalesce("body", F.lit(""))).alias("digest"))
+    copies = (st.join(body_key, "page_id").groupBy("region", "extract_date", "run_id", "page_no", "digest")
+              .agg(F.count(F.lit(1)).alias("n")).groupBy("region", "extract_date")
+              .agg(F.sum(F.col("n") - 1).alias("repeated_pages")))
+    failed = (replay.outcomes.where((F.col("region") != "") & (F.col("outcome") == "failed"))
+              .groupBy("region", "extract_date").agg(F.count(F.lit(1)).alias("failed_runs")))
+    per_run = st.groupBy("run_id", "region", "extract_date").agg(
+        F.max(F.when(F.col("page_no") == 0, F.col("fetched_at"))).alias("p0"),
+        F.min("fetched_at").alias("t0"), F.max("fetched_at").alias("t1"))
+    standing = per_run.groupBy("region", "extract_date").agg(
+        F.max_by(F.struct("t0", "t1"), F.struct(F.col("p0").isNotNull(), F.col("p0"), F.col("run_id"))).alias("s"))
+    out = (pages.join(copies, ["region", "extract_date"], "left").join(failed, ["region", "extract_date"], "left")
+           .join(standing, ["region", "extract_date"], "left"))
+    span = (F.unix_micros(F.col("s.t1")) - F.unix_micros(F.col("s.t0"))).cast("double") / 1e6
+    return out.select(
+        F.col("region").alias("country_code"), "extract_date", "runs", "pages",
+        F.coalesce("repeated_pages", F.lit(0)).cast("bigint").alias("repeated_pages"),
+        F.coalesce("failed_runs", F.lit(0)).cast("bigint").alias("failed_runs"),
+        span.alias("fetch_seconds"))
+
+
+FETCH_HEALTH_SQL = f"""with recursive {PAGE_STATUS_SQL}, {RUN_OUTCOME_SQL},
+st as (select f.*, md5(coalesce(p.body, '')) as digest from flagged f join chart_pages p using (page_id) where f.region <> ''),
+pages as (select region, extract_date, count(distinct run_id) as runs, count(*) as pages from st group by all),
+copies as (select region, extract_date, sum(n - 1) as repeated_pages from
+           (select region, extract_date, run_id, page_no, digest, count(*) as n from st group by all) group by all),
+failed as (select region, extract_date, count(*) as failed_runs from outcome where region <> '' and reason is not null
+           group by all),
+per_run as (select run_id, region, extract_date, max(fetched_at) filter (where page_no = 0) as p0, min(fetched_at) as t0,
+            max(fetched_at) as t1 from st group by all),
+standing as (select region, extract_date, arg_max((t0, t1), (p0 is not null, p0, run_id)) as s from per_run group by all)
+select p.region as country_code, p.extract_date, p.runs, p.pages, cast(coalesce(c.repeated_pages, 0) as bigint) as repeated_pages,
+  cast(coalesce(f.failed_runs, 0) as bigint) as failed_runs,
+  (epoch_us(s.s[2]) - epoch_us(s.s[1])) / 1e6 as fetch_seconds
+from pages p left join copies c using (region, extract_date) left join failed f using (region, extract_date)
+left join standing s using (region, extract_date)"""
