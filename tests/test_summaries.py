@@ -33,3 +33,20 @@ def test_summary_matches_sql(spark, scale, job, sql):
     from tests.conftest import data_dir
     root = data_dir(scale)
     assert_same(job(spark, root), root, sql)
+
+
+def test_global_position_over_many_partitions(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from trendline.operators.summaries import global_position
+    rng = random.Random(3)
+    # Made-up measures with many ties and a null key, spread over several partitions.
+    rows = [(f"c{i}" if i % 97 else None, rng.randint(0, 50), rng.random() < 0.5) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string, a int, b boolean").repartition(7)
+    got = global_position(df, [F.col("a").asc(), F.col("b").asc(), F.col("k").asc_nulls_first()]).collect()
+    by_pos = sorted(got, key=lambda r: r.position)
+    assert [r.position for r in by_pos] == list(range(1, len(rows) + 1))
+    keys = [(r.a, r.b, (r.k is not None, r.k or "")) for r in by_pos]
+    assert keys == sorted(keys)

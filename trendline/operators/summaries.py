@@ -38,14 +38,30 @@ def country_stats(facts: DataFrame) -> DataFrame:
     return facts.groupBy("country_code").agg(*_measures())
 
 
+def global_position(df: DataFrame, order: list) -> DataFrame:
+    """Number rows from 1 in the total order ``order``, without gathering them in one task.
+
+    A range-partitioned sort splits the rows into ordered partitions; each
+    partition numbers its rows, and a table of per-partition row counts (one
+    row per partition, so its size is bounded by the partition count) gives
+    each partition its offset.
+    """
+    ranged = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn("position", (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_part", "_local", "_offset"))
+
+
 def with_position(summary: DataFrame, order: list[str], key: str) -> DataFrame:
-    """Number summary rows from 1 in ascending order of ``order`` then ``key``.
+    """Number summary rows from 1 in ascending order of ``order`` then ``key`` (nulls first).
 
-    The summary is small (one row per group), so a single global ordering
-    window is a bounded sort; the position makes the order survive storage.
+    The position makes the order survive storage, which keeps no row order.
     """
-    w = Window.orderBy(*[F.col(c).asc() for c in order], F.col(key).asc_nulls_first())
-    return summary.select(F.row_number().over(w).cast("int").alias("position"), *summary.columns)
+    keys = [F.col(c).asc() for c in order] + [F.col(key).asc_nulls_first()]
+    return global_position(summary, keys).select("position", *summary.columns)
 
 
 def channel_stats_ordered(facts: DataFrame) -> DataFrame:
