@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendline.functions.casts import strip_space
-from trendline.sources.pages import page_failure
+from trendline.sources.pages import PAGE_STATUS_DDL, page_failure
 
 OK, BLANK, MALFORMED, DUPLICATE = "ok", "blank", "malformed", "duplicate"
 
@@ -41,19 +41,18 @@ def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
     """Every unusable or repeated fetched page with its reason.
 
     A page repeats when an earlier fetch of the same run, page number and
-    identical body exists.  Bodies are grouped by a 128-bit digest, so the
-    window never sorts whole bodies, and then compared exactly with the first
-    fetch of their group.
+    identical body exists.  Bodies are checked and reduced to a SHA-256
+    digest before the shuffle, so the window that finds first fetches moves
+    a few narrow columns per page instead of whole response bodies.
     """
     is_object = F.json_object_keys("body").isNotNull()
-    has_items = is_object & F.from_json("body", "items ARRAY<STRING>").getField("items").isNotNull()
+    has_items = is_object & F.from_json("body", PAGE_STATUS_DDL).getField("items").isNotNull()
     failure = page_failure(F.col("http_status"), F.col("ok"), is_object, has_items)
-    p = pages.select("page_id", "run_id", "page_no", "fetched_at", "body", failure.alias("failure"),
-                     F.md5(F.coalesce("body", F.lit(""))).alias("digest"))
-    w = Window.partitionBy("run_id", "page_no", "digest").orderBy("fetched_at", "page_id")
-    ranked = p.withColumn("copy", F.row_number().over(w)).withColumn("first_body", F.first("body").over(w))
-    repeat = (F.col("copy") > 1) & F.col("body").eqNullSafe(F.col("first_body"))
-    reason = F.coalesce(F.col("failure"), F.when(repeat, F.lit("repeat")))
+    p = pages.select("page_id", "run_id", "page_no", "fetched_at", failure.alias("failure"),
+                     F.col("body").isNull().alias("no_body"), F.sha2(F.coalesce("body", F.lit("")), 256).alias("digest"))
+    w = Window.partitionBy("run_id", "page_no", "no_body", "digest").orderBy("fetched_at", "page_id")
+    ranked = p.withColumn("copy", F.row_number().over(w))
+    reason = F.coalesce(F.col("failure"), F.when(F.col("copy") > 1, F.lit("repeat")))
     return (ranked.select("page_id", "run_id", "page_no", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 

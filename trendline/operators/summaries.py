@@ -176,10 +176,21 @@ def fact_null_profile(facts: DataFrame) -> DataFrame:
     return agg.unpivot("rows", FACT_COLUMNS, "column_name", "nulls").select("column_name", "rows", "nulls")
 
 
+def row_digest(columns: list[str]) -> "F.Column":
+    """SHA-256 of a row's values in a fixed JSON encoding (nulls kept), as its identity."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
 def chart_size_by_day(facts: DataFrame) -> DataFrame:
-    """Rows, distinct videos and exact-duplicate rows of each loaded slice."""
+    """Rows, distinct videos and exact-duplicate rows of each loaded slice.
+
+    Rows are identified by a SHA-256 digest of all 25 columns computed before
+    the shuffle, so the grouping moves 32 bytes per row instead of whole rows
+    with their descriptions.
+    """
     slice_cols = ["extract_date", "country_code"]
-    per_row = facts.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = facts.select(*slice_cols, "video_id", row_digest(FACT_COLUMNS).alias("row")).groupBy(
+        *slice_cols, "video_id", "row").agg(F.count(F.lit(1)).alias("copies"))
     dup = per_row.groupBy(*slice_cols).agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct("video_id").alias("distinct_videos"))
