@@ -143,3 +143,18 @@ def test_extract_and_daily_run_are_idempotent(spark):
 def test_daily_run_report_matches_sql(spark):
     root = data_dir("odd")
     assert_same(jobs.daily_run(spark, root), root, daily.DAILY_RUN_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.snapshot_scan, daily.SNAPSHOT_SCAN_SQL),
+    (jobs.fact_append, daily.FACT_APPEND_SQL),
+], ids=["snapshot_scan", "fact_append"])
+def test_building_blocks_match_sql(spark, job, sql):
+    root = data_dir("odd")
+    assert_same(job(spark, root), root, sql)
+
+
+def test_summary_overwrite_keeps_one_copy(spark):
+    from trendline.operators import summaries
+    root = data_dir("odd")
+    assert_same(jobs.summary_overwrite(spark, root), root, summaries.CHANNEL_STATS_SQL)

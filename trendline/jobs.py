@@ -469,3 +469,43 @@ def fetch_health(spark: SparkSession, root: str) -> DataFrame:
 def channel_category_mix(spark: SparkSession, root: str) -> DataFrame:
     """Share of each category in every channel id's appearances."""
     return channels.channel_category_mix(tables.trend_facts(spark, root))
+
+
+def snapshot_scan(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Land the latest version of every document, then scan one day of the raw zone back.
+
+    The scan uses the explicit document schema and lists only that day's
+    directories (default: the latest chart day).
+    """
+    from trendline.sources import snapshots as sn
+    from trendline.sources import storage
+    snaps = tables.snapshots(spark, root)
+    day = day or latest_chart_day(snaps) or "1970-01-01"
+    raw = f"{tables.new_work_dir(spark, 'snapshot_scan')}/raw"
+    latest = sn.chosen_versions(snaps, usable_only=False)
+    storage.write_documents(latest.select("country_code", "extract_date", "videos"), raw)
+    return storage.read_documents(spark, raw, day).select("country_code", "extract_date", "videos")
+
+
+def fact_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append the latest day's fact rows to a fact table holding the stored facts, then read it back.
+
+    A plain append: loading the same day again would add its rows again.
+    """
+    from trendline.sources import storage
+    snaps = tables.snapshots(spark, root)
+    day = latest_chart_day(snaps) or "1970-01-01"
+    path = f"{tables.new_work_dir(spark, 'fact_append')}/facts"
+    storage.write_facts(tables.trend_facts(spark, root), path)
+    storage.append_facts(transform.transform_day(snaps, day), path)
+    return storage.read_facts(spark, path)
+
+
+def summary_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the channel summary twice into the same table; the table holds one copy."""
+    from trendline.sources import storage
+    targets = daily.Targets(tables.new_work_dir(spark, "summary_overwrite"))
+    facts = tables.trend_facts(spark, root)
+    daily.rebuild_summaries(spark, facts, targets)
+    daily.rebuild_summaries(spark, facts, targets)
+    return storage.read_parquet(spark, targets.channel_summary)

@@ -217,3 +217,16 @@ from rep left join held using (country_code)"""
 
 
 DAILY_RUN_SQL = _daily_run_sql()
+
+
+def _latest_day_cte() -> str:
+    return """run as (select strftime(max(case when regexp_matches(extract_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+    then try_cast(extract_date as date) end), '%Y-%m-%d') as d from snapshots)"""
+
+
+SNAPSHOT_SCAN_SQL = f"""with {_latest_day_cte()},
+latest as (select * from (select s.*, row_number() over (partition by path order by landed_at desc, doc_id desc) as r
+    from snapshots s) where r = 1)
+select country_code, extract_date, videos from latest, run where latest.extract_date = run.d"""
+
+FACT_APPEND_SQL = f"""select * from trend_facts union all select * from ({TRANSFORM_DAY_SQL})"""
