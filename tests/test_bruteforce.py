@@ -157,15 +157,59 @@ def test_cast_failure_report_brute_force(spark, scale):
     assert got == {f: (present[f], failed[f], len(distinct[f])) for f in checks}
 
 
+def _as_text(x):
+    """A JSON leaf as the text a string field holds: strings as they are, other values as JSON."""
+    if x is None:
+        return None
+    return x if isinstance(x, str) else json.dumps(x)
+
+
+def _as_int(x):
+    if x is None or isinstance(x, bool):
+        return None
+    if isinstance(x, int):
+        return x
+    if isinstance(x, str) and x.strip().lstrip("+-").isdigit():
+        return int(x)
+    return None
+
+
+def _as_bool(x):
+    if isinstance(x, bool):
+        return x
+    if isinstance(x, str) and x.strip().lower() in ("true", "false"):
+        return x.strip().lower() == "true"
+    return None
+
+
+def _text_list(x):
+    return None if x is None else [_as_text(t) for t in x]
+
+
+def _record(it):
+    sn = it.get("snippet") or {}
+    cd = it.get("contentDetails") or {}
+    st = it.get("statistics") or {}
+    high = ((sn.get("thumbnails") or {}).get("high")) or {}
+    loc = sn.get("localized") or {}
+    rr = cd.get("regionRestriction") or {}
+    return (_as_text(it.get("id")), _as_text(sn.get("publishedAt")), _as_text(sn.get("channelId")),
+            _as_text(sn.get("title")), _as_text(sn.get("description")), _as_text(high.get("url")),
+            _as_int(high.get("width")), _as_int(high.get("height")), _as_text(sn.get("channelTitle")),
+            _text_list(sn.get("tags")), _as_text(sn.get("categoryId")), _as_text(sn.get("liveBroadcastContent")),
+            _as_text(loc.get("title")), _as_text(loc.get("description")), _as_text(cd.get("duration")),
+            _as_text(cd.get("dimension")), _as_text(cd.get("definition")), _as_text(cd.get("caption")),
+            _as_bool(cd.get("licensedContent")), _text_list(rr.get("allowed")), _text_list(rr.get("blocked")),
+            _as_text(st.get("viewCount")), _as_text(st.get("likeCount")), _as_text(st.get("dislikeCount")),
+            _as_text(st.get("favoriteCount")), _as_text(st.get("commentCount")))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_normalize_items_brute_force(spark, scale):
+    from trendline.schemas import VIDEO_FIELDS
     root = data_dir(scale)
     scan = {(r.run_id, r.seq): r.page_id for r in jobs.chart_scan(spark, root).collect()}
     bodies = dict(duckdb.sql(f"select page_id, body from read_parquet('{root}/chart_pages.parquet')").fetchall())
-
-    def text(x):
-        return None if x is None else (x if isinstance(x, str) else json.dumps(x))
-
     want = {}
     for (run, seq), pid in scan.items():
         try:
@@ -175,12 +219,13 @@ def test_normalize_items_brute_force(spark, scale):
         if not isinstance(doc, dict) or not isinstance(doc.get("items"), list):
             continue
         for i, it in enumerate(doc["items"]):
-            sn, st = it.get("snippet") or {}, it.get("statistics") or {}
-            want[(run, seq, i)] = (it.get("id"), text(sn.get("title")), text(st.get("viewCount")),
-                                   text(((sn.get("thumbnails") or {}).get("high") or {}).get("url")))
-    got = {(r.run_id, r.seq, r.item_pos): (r.video_id, r.title, r.view, r.thumbnail_url)
+            want[(run, seq, i)] = _record(it)
+    got = {(r.run_id, r.seq, r.item_pos): tuple(list(v) if isinstance(v, list) else v
+                                                for v in (r[f] for f in VIDEO_FIELDS))
            for r in jobs.normalize_items(spark, root).collect()}
-    assert got == want
+    assert got.keys() == want.keys()
+    bad = [k for k in want if got[k] != want[k]]
+    assert not bad, (bad[:3], [(got[k], want[k]) for k in bad[:1]])
 
 
 def test_snapshot_sink_documents_parse_back(spark):
