@@ -158,3 +158,21 @@ def test_summary_overwrite_keeps_one_copy(spark):
     from trendline.operators import summaries
     root = data_dir("odd")
     assert_same(jobs.summary_overwrite(spark, root), root, summaries.CHANNEL_STATS_SQL)
+
+
+def test_page_ingest_over_several_arrivals(spark):
+    root = data_dir("odd")
+    pages = tables.chart_pages(spark, root).orderBy("fetched_at", "page_id").collect()
+    folder = tempfile.mkdtemp(prefix="pages-")
+    third = len(pages) // 3 + 1
+    for i in range(3):
+        chunk = pages[i * third:(i + 1) * third]
+        if chunk:
+            spark.createDataFrame(chunk, landing.CHART_PAGE_TABLE).coalesce(1).write.parquet(f"{folder}/f{i}")
+    work = tempfile.mkdtemp(prefix="ingest-")
+    out = landing.stream_page_ingest(spark, folder + "/*", f"{work}/t", f"{work}/c", max_files_per_trigger=1)
+    got = out.collect()
+    assert len({r.run_id for r in got}) == len(got)
+    assert_same(out, root, landing.STREAM_SQL["stream_page_ingest"])
+    again = landing.stream_page_ingest(spark, folder + "/*", f"{work}/t", f"{work}/c", max_files_per_trigger=1)
+    assert again.count() == len(got)
