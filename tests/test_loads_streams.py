@@ -176,3 +176,15 @@ def test_page_ingest_over_several_arrivals(spark):
     assert_same(out, root, landing.STREAM_SQL["stream_page_ingest"])
     again = landing.stream_page_ingest(spark, folder + "/*", f"{work}/t", f"{work}/c", max_files_per_trigger=1)
     assert again.count() == len(got)
+
+
+@pytest.mark.parametrize("name", ["stream_slice_counts", "stream_landing_windows", "incremental_load",
+                                  "stream_channel_totals"])
+def test_snapshot_streams_over_several_arrivals(spark, name):
+    root = data_dir("odd")
+    rows = tables.snapshots(spark, root).orderBy("landed_at", "doc_id").collect()
+    third = len(rows) // 3 + 1
+    source = _landing(spark, [rows[i * third:(i + 1) * third] for i in range(3) if rows[i * third:(i + 1) * third]])
+    work = tempfile.mkdtemp(prefix="stream-")
+    out = getattr(landing, name)(spark, source, f"{work}/t", f"{work}/c", max_files_per_trigger=1)
+    assert_same(out, root, landing.STREAM_SQL[name])
