@@ -50,3 +50,21 @@ def test_global_position_over_many_partitions(spark):
     assert [r.position for r in by_pos] == list(range(1, len(rows) + 1))
     keys = [(r.a, r.b, (r.k is not None, r.k or "")) for r in by_pos]
     assert keys == sorted(keys)
+
+
+def test_top_k_per_group_with_a_hot_group(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from trendline.operators.summaries import top_k_per_group
+    rng = random.Random(5)
+    # Made-up rows: group "hot" holds most of them, with many tied scores.
+    rows = [("hot" if i % 10 else f"g{i % 7}", f"v{i}", rng.randint(0, 30)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, v string, score int")
+    got = top_k_per_group(df, ["g"], [F.col("score").desc(), F.col("v").asc()], 10, salts=8).collect()
+    by_group = {}
+    for g, v, score in rows:
+        by_group.setdefault(g, []).append((-score, v))
+    want = {(g, r + 1, v) for g, items in by_group.items() for r, (_, v) in enumerate(sorted(items)[:10])}
+    assert {(r.g, r.rank, r.v) for r in got} == want

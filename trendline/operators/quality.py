@@ -42,18 +42,25 @@ def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
 
     A page repeats when an earlier fetch of the same run, page number and
     identical body exists.  Bodies are checked and reduced to a SHA-256
-    digest before the shuffle, so the window that finds first fetches moves
-    a few narrow columns per page instead of whole response bodies.
+    digest before any shuffle.  The first fetch of each group of copies is an
+    aggregate (combined map-side, so a page fetched very many times stays
+    cheap) joined back to the pages.
     """
     is_object = F.json_object_keys("body").isNotNull()
     has_items = is_object & F.from_json("body", PAGE_STATUS_DDL).getField("items").isNotNull()
     failure = page_failure(F.col("http_status"), F.col("ok"), is_object, has_items)
     p = pages.select("page_id", "run_id", "page_no", "fetched_at", failure.alias("failure"),
                      F.col("body").isNull().alias("no_body"), F.sha2(F.coalesce("body", F.lit("")), 256).alias("digest"))
-    w = Window.partitionBy("run_id", "page_no", "no_body", "digest").orderBy("fetched_at", "page_id")
-    ranked = p.withColumn("copy", F.row_number().over(w))
-    reason = F.coalesce(F.col("failure"), F.when(F.col("copy") > 1, F.lit("repeat")))
-    return (ranked.select("page_id", "run_id", "page_no", reason.alias("reason"))
+    keys = ["run_id", "page_no", "no_body", "digest"]
+    first = p.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.min(F.struct("fetched_at", "page_id")).alias("first"))
+    on = F.lit(True)
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    j = p.join(first, on)
+    repeat = F.struct("fetched_at", "page_id") != F.col("first")
+    reason = F.coalesce(F.col("failure"), F.when(repeat, F.lit("repeat")))
+    return (j.select("page_id", "run_id", "page_no", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

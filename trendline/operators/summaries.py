@@ -123,14 +123,27 @@ def top_channels(facts: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "channel_id", "total_views", "appearances")
 
 
+def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int, salts: int = 64) -> DataFrame:
+    """The first k rows of every group in ``order``, with their rank, safe for hot groups.
+
+    Each group is first split by a hash of its rows into ``salts`` parts and
+    cut to k rows per part; the final ranking then sees at most k * salts
+    rows per group, however large the group is.
+    """
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(salts))
+    part = Window.partitionBy(*group, "_salt").orderBy(*order)
+    local = (df.withColumn("_salt", salt).withColumn("_r", F.row_number().over(part))
+             .where(F.col("_r") <= k).drop("_salt", "_r"))
+    final = Window.partitionBy(*group).orderBy(*order)
+    return local.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= k)
+
+
 def top_videos_per_country_day(facts: DataFrame, k: int = 10) -> DataFrame:
     """The k most-viewed videos of each region's chart on each day."""
     per = (facts.where(F.col("video_id").isNotNull() & F.col("views").isNotNull())
            .groupBy("country_code", "extract_date", "video_id").agg(F.max("views").alias("views")))
-    w = Window.partitionBy("country_code", "extract_date").orderBy(F.col("views").desc(), F.col("video_id").asc())
-    return (per.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("country_code", "extract_date", "rank", "video_id", "views"))
+    top = top_k_per_group(per, ["country_code", "extract_date"], [F.col("views").desc(), F.col("video_id").asc()], k)
+    return top.select("country_code", "extract_date", "rank", "video_id", "views")
 
 
 def engagement_ratio_by_channel(facts: DataFrame) -> DataFrame:

@@ -52,9 +52,11 @@ def view_growth(facts: DataFrame) -> DataFrame:
 def widest_reach_videos(facts: DataFrame) -> DataFrame:
     reach = facts.where(F.col("video_id").isNotNull()).groupBy("extract_date", "video_id").agg(
         F.count_distinct("country_code").alias("countries"))
-    w = Window.partitionBy("extract_date")
-    return reach.withColumn("top", F.max("countries").over(w)).where(
-        F.col("countries") == F.col("top")).drop("top")
+    # The daily maximum is an aggregate (one row per day) joined back, so a
+    # day with very many videos never has to sit in one window partition.
+    best = reach.groupBy(F.col("extract_date").alias("day")).agg(F.max("countries").alias("top"))
+    on = F.col("extract_date").eqNullSafe(F.col("day")) & (F.col("countries") == F.col("top"))
+    return reach.join(best, on).select("extract_date", "video_id", "countries")
 
 
 def first_trending_country(facts: DataFrame) -> DataFrame:

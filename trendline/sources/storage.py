@@ -74,25 +74,30 @@ def read_bare_documents(spark: SparkSession, root: str, day: str) -> DataFrame:
 ROWS_PER_FILE = 2_000_000
 
 
-def slice_layout(facts: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rows tagged with a write bucket so that no slice is written by one task alone.
+def bucketed(df: DataFrame, keys: list[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rows tagged with a write ``bucket`` so that no partition key is written by one task alone.
 
-    Rows per slice are counted first (two narrow columns, partially
-    aggregated); a slice of n rows gets ceil(n / rows_per_file) hash buckets.
-    Small slices stay in one bucket, and so in one file; a hot slice is spread
-    over as many writers as its size needs.
+    Rows per key are counted first (narrow, partially aggregated); a key with
+    n rows gets ceil(n / rows_per_file) hash buckets.  Small keys stay in one
+    bucket, and so in one file; a hot key is spread over as many writers as
+    its size needs.
     """
-    f = facts.select(*FACT_COLUMNS)
-    sizes = f.groupBy(*SLICE_COLUMNS).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("buckets"))
-    sizes = sizes.select(*[F.col(c).alias(f"slice_{c}") for c in SLICE_COLUMNS], "buckets")
-    on = F.col("extract_date").eqNullSafe(F.col("slice_extract_date")) & F.col("country_code").eqNullSafe(
-        F.col("slice_country_code"))
-    tagged = f.join(sizes, on, "left").select(*FACT_COLUMNS, "buckets")
-    return tagged.withColumn("bucket", F.pmod(F.xxhash64(*FACT_COLUMNS), F.col("buckets"))).drop("buckets")
+    sizes = df.groupBy(*keys).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_buckets"))
+    sizes = sizes.select(*[F.col(c).alias(f"_key_{c}") for c in keys], "_buckets")
+    on = F.lit(True)
+    for c in keys:
+        on = on & F.col(c).eqNullSafe(F.col(f"_key_{c}"))
+    tagged = df.join(sizes, on, "left").select(*df.columns, "_buckets")
+    return tagged.withColumn("bucket", F.pmod(F.xxhash64(*df.columns), F.col("_buckets"))).drop("_buckets")
+
+
+def slice_layout(facts: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Fact rows tagged with a write bucket per (extract_date, country_code) slice."""
+    return bucketed(facts.select(*FACT_COLUMNS), SLICE_COLUMNS, rows_per_file)
 
 
-def _write_tasks(df: DataFrame) -> int:
+def write_tasks(df: DataFrame) -> int:
     spark = df.sparkSession
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -102,7 +107,7 @@ def _facts_writer(facts: DataFrame):
     # (adaptive coalescing would otherwise fold thousands of slice files into
     # one task); slice and bucket keep each file to one slice.
     laid = slice_layout(facts)
-    return (laid.repartition(_write_tasks(laid), *SLICE_COLUMNS, "bucket").drop("bucket").write
+    return (laid.repartition(write_tasks(laid), *SLICE_COLUMNS, "bucket").drop("bucket").write
             .partitionBy(*SLICE_COLUMNS))
 
 
