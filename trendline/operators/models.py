@@ -27,14 +27,17 @@ def first_appearance_features(facts: DataFrame) -> DataFrame:
     duration exceeds 20 minutes.  Label: distinct chart days overall.
     """
     v = facts.where(F.col("video_id").isNotNull() & F.col("extract_date").isNotNull())
-    first = v.groupBy("video_id").agg(F.min("extract_date").alias("first_date"),
-                                      F.count_distinct("extract_date").alias("days"))
-    day1 = v.join(first, "video_id").where(F.col("extract_date") == F.col("first_date")).groupBy(
-        "video_id", "first_date", "days").agg(
+    # Two partially aggregated passes and no join: per video and day, then the
+    # first day's figures per video with min_by, so a hot video costs nothing extra.
+    per_day = v.groupBy("video_id", "extract_date").agg(
         F.count_distinct("country_code").alias("regions"),
         F.max("views").alias("views"), F.max("likes").alias("likes"), F.max("comment").alias("comments"),
-        F.min("publish_time").alias("published"), F.first("category_id", ignorenulls=True).alias("category_id"),
+        F.min("publish_time").alias("published"), F.min("category_id").alias("category_id"),
         F.max(F.length("video_duration") > 5).alias("long_clock"))
+    day1 = per_day.groupBy("video_id").agg(
+        F.min("extract_date").alias("first_date"), F.count(F.lit(1)).alias("days"),
+        F.min_by(F.struct("regions", "views", "likes", "comments", "published", "category_id", "long_clock"),
+                 "extract_date").alias("d")).select("video_id", "first_date", "days", "d.*")
     return day1.select(
         "video_id", "first_date", "days",
         F.col("regions").cast("double").alias("regions"),
