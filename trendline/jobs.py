@@ -479,15 +479,17 @@ def snapshot_scan(spark: SparkSession, root: str, day: str | None = None) -> Dat
 
 
 def fact_append(spark: SparkSession, root: str) -> DataFrame:
-    """Append the latest day's fact rows to a fact table holding the stored facts, then read it back.
+    """Append the latest day's fact rows to a fact table twice, as a rerun would, and read it back.
 
-    A plain append: loading the same day again would add its rows again.
+    The append sink is a plain append: loading the same day again adds its
+    rows again, which is why the daily run replaces slices instead.
     """
     snaps = tables.snapshots(spark, root)
     day = latest_chart_day(snaps) or "1970-01-01"
     path = f"{tables.new_work_dir(spark, 'fact_append')}/facts"
-    storage.write_facts(tables.trend_facts(spark, root), path)
-    storage.append_facts(transform.transform_day(snaps, day), path)
+    rows = transform.transform_day(snaps, day)
+    storage.append_facts(rows, path)
+    storage.append_facts(rows, path)
     return storage.read_facts(spark, path)
 
 

@@ -229,4 +229,4 @@ latest as (select * from (select s.*, row_number() over (partition by path order
     from snapshots s) where r = 1)
 select country_code, extract_date, videos from latest, run where latest.extract_date = run.d"""
 
-FACT_APPEND_SQL = f"""select * from trend_facts union all select * from ({TRANSFORM_DAY_SQL})"""
+FACT_APPEND_SQL = f"""select * from ({TRANSFORM_DAY_SQL}) union all select * from ({TRANSFORM_DAY_SQL})"""
