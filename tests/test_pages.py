@@ -106,3 +106,16 @@ def test_extract_day_matches_sql(spark, scale):
 def test_fetch_health_matches_sql(spark, scale):
     root = data_dir(scale)
     assert_same(jobs.fetch_health(spark, root), root, extract.FETCH_HEALTH_SQL)
+
+
+def test_long_chain_is_followed_to_its_end(spark):
+    # Made-up run of 40 pages, each naming the next, plus a second short run.
+    n = 40
+    rows = [(100 + i, 9, "US", i, None if i == 0 else f"k{i}", i, 200,
+             _body([f"v{i}"], f"k{i + 1}" if i + 1 < n else None)) for i in range(n)]
+    rows.append((500, 10, "DE", 0, None, 0, 200, _body(["w"])))
+    replay = ChartReplay(_pages(spark, rows))
+    seqs = sorted((r.run_id, r.seq) for r in replay.chart_scan().collect())
+    assert seqs == [(9, i) for i in range(n)] + [(10, 0)]
+    snaps = {r.run_id: list(r.video_ids) for r in replay.snapshots().collect()}
+    assert snaps[9] == [f"v{i}" for i in range(n)] and snaps[10] == ["w"]
