@@ -26,6 +26,7 @@ CASES = [
     (jobs.views_age_regression, models.VIEWS_AGE_REGRESSION_SQL),
     (jobs.region_day_coverage, coverage.REGION_DAY_COVERAGE_SQL),
     (jobs.channel_category_mix, channels.CHANNEL_CATEGORY_MIX_SQL),
+    (jobs.video_region_spread, trends.VIDEO_REGION_SPREAD_SQL),
 ]
 
 

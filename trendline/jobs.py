@@ -500,3 +500,8 @@ def summary_overwrite(spark: SparkSession, root: str) -> DataFrame:
     daily.rebuild_summaries(spark, facts, targets)
     daily.rebuild_summaries(spark, facts, targets)
     return storage.read_parquet(spark, targets.channel_summary)
+
+
+def video_region_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Order in which regions picked each video up during its first week."""
+    return trends.video_region_spread(tables.trend_facts(spark, root))

@@ -188,3 +188,30 @@ where blocked_regions is not null and list_contains(blocked_regions, country_cod
 union
 select distinct video_id, country_code, extract_date, 'not_allowed' from trend_facts
 where allowed_regions is not null and not list_contains(allowed_regions, country_code)"""
+
+
+def video_region_spread(facts: DataFrame, days: int = 7) -> DataFrame:
+    """How a video travelled between regions in its first ``days`` chart days.
+
+    One row per (video, region) first reached within ``days`` days of the
+    video's first chart day: the day it reached the region, the offset in
+    days, and the order of arrival (regions reached the same day share it).
+    Built from per-(video, region) first days, so a video's group holds at
+    most one row per region.
+    """
+    first_in_region = (facts.where(F.col("video_id").isNotNull() & F.col("extract_date").isNotNull())
+                       .groupBy("video_id", "country_code").agg(F.min("extract_date").alias("reached")))
+    first = first_in_region.groupBy(F.col("video_id").alias("vid")).agg(F.min("reached").alias("first_date"))
+    j = first_in_region.join(first, F.col("video_id") == F.col("vid")).withColumn(
+        "offset_days", F.datediff("reached", "first_date").cast("int")).where(F.col("offset_days") < days)
+    w = Window.partitionBy("video_id").orderBy("reached")
+    return j.select("video_id", "country_code", "reached", "offset_days",
+                    F.dense_rank().over(w).cast("int").alias("arrival"))
+
+
+VIDEO_REGION_SPREAD_SQL = """with r as (select video_id, country_code, min(extract_date) as reached from trend_facts
+  where video_id is not null and extract_date is not null group by all),
+f as (select *, cast(reached - min(reached) over (partition by video_id) as integer) as offset_days from r)
+select video_id, country_code, reached, offset_days,
+  cast(dense_rank() over (partition by video_id order by reached) as integer) as arrival
+from f where offset_days < 7"""
