@@ -15,6 +15,7 @@ from trendline.sources.tables import shared_root
 
 
 def channel_name_collisions(facts: DataFrame) -> DataFrame:
+    """Display names used by at least two channel ids, with their row counts."""
     return (facts.where(F.col("channel_name").isNotNull()).groupBy("channel_name").agg(
         F.count_distinct("channel_id").alias("channel_ids"), F.count(F.lit(1)).alias("rows"))
         .where(F.col("channel_ids") >= 2))
@@ -31,6 +32,7 @@ def channel_renames(facts: DataFrame) -> DataFrame:
 
 
 def video_attribute_drift(facts: DataFrame) -> DataFrame:
+    """Videos whose title, channel id, duration or category takes more than one value."""
     per = facts.where(F.col("video_id").isNotNull()).groupBy("video_id").agg(
         F.count_distinct("title").alias("titles"), F.count_distinct("channel_id").alias("channel_ids"),
         F.count_distinct("video_duration").alias("durations"), F.count_distinct("category_id").alias("categories"))

@@ -65,10 +65,12 @@ def with_position(summary: DataFrame, order: list[str], key: str) -> DataFrame:
 
 
 def channel_stats_ordered(facts: DataFrame) -> DataFrame:
+    """The channel summary with its position in ascending order of the five measures, then name."""
     return with_position(channel_stats(facts), CHANNEL_MEASURES, "channel_name")
 
 
 def country_stats_ordered(facts: DataFrame) -> DataFrame:
+    """The region summary with its position in ascending order of the four measures, then code."""
     return with_position(country_stats(facts), MEASURES, "country_code")
 
 
@@ -101,11 +103,13 @@ def channel_stats_by_id(facts: DataFrame) -> DataFrame:
 
 
 def channel_daily_stats(facts: DataFrame) -> DataFrame:
+    """The channel summary per display name and chart day."""
     return facts.groupBy("channel_name", "extract_date").agg(
         *_measures(), F.count("channel_name").alias("total_videos_in_trends"))
 
 
 def country_daily_stats(facts: DataFrame) -> DataFrame:
+    """Rows, distinct videos, views and likes per region and chart day."""
     return facts.groupBy("country_code", "extract_date").agg(
         F.count(F.lit(1)).alias("appearances"),
         F.count_distinct("video_id").alias("distinct_videos"),
@@ -147,6 +151,7 @@ def top_videos_per_country_day(facts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def engagement_ratio_by_channel(facts: DataFrame) -> DataFrame:
+    """Summed likes over summed views per channel id, over rows where both are known."""
     both = F.col("views").isNotNull() & F.col("likes").isNotNull()
     sv = F.sum(F.when(both, F.col("views").cast("decimal(20,0)")))
     sl = F.sum(F.when(both, F.col("likes").cast("decimal(20,0)")))
@@ -170,6 +175,7 @@ def rolling_country_views(facts: DataFrame) -> DataFrame:
 
 
 def category_share_by_country(facts: DataFrame) -> DataFrame:
+    """Rows per region and category with their share of the region's rows."""
     per = facts.groupBy("country_code", "category_id").agg(F.count(F.lit(1)).alias("rows"))
     w = Window.partitionBy("country_code")
     return per.select("country_code", "category_id", "rows",
@@ -212,6 +218,7 @@ def chart_size_by_day(facts: DataFrame) -> DataFrame:
 
 
 def localization_rate(facts: DataFrame) -> DataFrame:
+    """Share of each region's rows whose localized title differs from the title (compared in NFC)."""
     from trendline.functions.text import nfc
     differs = F.col("local_title").isNotNull() & (
         F.col("title").isNull() | (nfc(F.col("local_title")) != nfc(F.col("title"))))

@@ -20,6 +20,7 @@ def _keys(facts: DataFrame) -> DataFrame:
 
 
 def video_trend_summary(facts: DataFrame) -> DataFrame:
+    """First and last chart day, days, regions, region-days and best views of every video."""
     return facts.where(F.col("video_id").isNotNull()).groupBy("video_id").agg(
         F.min("extract_date").alias("first_date"), F.max("extract_date").alias("last_date"),
         F.count_distinct("extract_date").alias("days"), F.count_distinct("country_code").alias("countries"),
@@ -39,6 +40,7 @@ def trend_streaks(facts: DataFrame) -> DataFrame:
 
 
 def view_growth(facts: DataFrame) -> DataFrame:
+    """Each video's best views per region and day against its previous chart day in that region."""
     per_day = facts.where(F.col("video_id").isNotNull()).groupBy("video_id", "country_code", "extract_date").agg(
         F.max("views").alias("views"))
     w = Window.partitionBy("video_id", "country_code").orderBy(F.col("extract_date").asc_nulls_first())
@@ -50,6 +52,7 @@ def view_growth(facts: DataFrame) -> DataFrame:
 
 
 def widest_reach_videos(facts: DataFrame) -> DataFrame:
+    """Per chart day, the videos charting in the most regions (all ties)."""
     reach = facts.where(F.col("video_id").isNotNull()).groupBy("extract_date", "video_id").agg(
         F.count_distinct("country_code").alias("countries"))
     # The daily maximum is an aggregate (one row per day) joined back, so a
@@ -60,6 +63,7 @@ def widest_reach_videos(facts: DataFrame) -> DataFrame:
 
 
 def first_trending_country(facts: DataFrame) -> DataFrame:
+    """Each video's first chart day and the sorted regions charting it that day."""
     per_day = facts.where(F.col("video_id").isNotNull() & F.col("extract_date").isNotNull()).groupBy(
         "video_id", "extract_date").agg(F.array_sort(F.collect_set("country_code")).alias("countries"))
     return per_day.groupBy("video_id").agg(
@@ -68,6 +72,7 @@ def first_trending_country(facts: DataFrame) -> DataFrame:
 
 
 def publish_to_trend_lag(facts: DataFrame) -> DataFrame:
+    """Days from a video's earliest publish instant (UTC date) to its first chart day."""
     per = facts.where(F.col("video_id").isNotNull()).groupBy("video_id").agg(
         F.min("publish_time").alias("published"), F.min("extract_date").alias("first_date"))
     return per.where(F.col("published").isNotNull()).select(

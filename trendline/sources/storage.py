@@ -46,6 +46,7 @@ def write_documents(docs: DataFrame, root: str) -> None:
 
 
 def raw_schema() -> T.StructType:
+    """Schema of landed documents with their day and region directory columns."""
     return T.StructType(list(SNAPSHOT_DOCUMENT.fields) + [
         T.StructField("day", T.StringType()), T.StructField("region", T.StringType())])
 
@@ -98,6 +99,7 @@ def slice_layout(facts: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFr
 
 
 def write_tasks(df: DataFrame) -> int:
+    """Task count for partitioned writes: the larger of default parallelism and shuffle partitions."""
     spark = df.sparkSession
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -140,6 +142,7 @@ def replace_table(df: DataFrame, path: str) -> None:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table written by these jobs."""
     return spark.read.parquet(path)
 
 

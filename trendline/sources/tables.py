@@ -18,6 +18,7 @@ CHART_REGIONS = "chart_regions"
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -27,18 +28,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def chart_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched chart pages."""
     return read_table(spark, root, CHART_PAGES)
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Landed country documents, every version."""
     return read_table(spark, root, SNAPSHOTS)
 
 
 def trend_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table of chart appearances."""
     return read_table(spark, root, TREND_FACTS)
 
 
 def chart_regions(spark: SparkSession, root: str) -> DataFrame:
+    """The configured region list."""
     return read_table(spark, root, CHART_REGIONS)
 
 

@@ -48,6 +48,7 @@ def file_glob(path: str) -> str:
 
 
 def snapshot_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed snapshot rows as a file stream with the snapshot schema."""
     reader = spark.readStream.schema(SNAPSHOT_TABLE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -55,6 +56,7 @@ def snapshot_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def page_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Fetched page rows as a file stream with the page schema."""
     reader = spark.readStream.schema(CHART_PAGE_TABLE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -150,6 +152,7 @@ def incremental_load(spark: SparkSession, source: str, target: str, checkpoint:
 
 
 def incremental_facts(spark: SparkSession, target: str) -> DataFrame:
+    """The fact rows an incremental load currently holds (empty and typed before the first batch)."""
     data = f"{target}/data"
     if not _exists(spark, data):
         return spark.createDataFrame([], FACT_TABLE)
