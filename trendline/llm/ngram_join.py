@@ -32,9 +32,9 @@ from trendline.llm.staging import staged
 from trendline.operators.components import connected_components
 
 #: Cells of the table of n-gram frequencies; its size does not depend on the data.
-CELLS = 1 << 14
-#: Bits of the parity bitmap.
-BITS = 512
+CELLS = 1 << 16
+#: Bits of the parity bitmap that every set has, and of a second one for sets too large for the first.
+BITS, WIDE_BITS = 512, 8192
 
 
 def _frequencies(rows: DataFrame, k: int) -> np.ndarray:
@@ -58,6 +58,12 @@ def _frequencies(rows: DataFrame, k: int) -> np.ndarray:
     return out
 
 
+def _parity(grams: np.ndarray, bits: int) -> np.ndarray:
+    """Bitmap of the hash cells that hold an odd number of n-grams."""
+    odd = np.bincount((grams >> np.uint64(65 - bits.bit_length())).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _cell(grams: np.ndarray) -> np.ndarray:
     return (grams & np.uint64(CELLS - 1)).astype(np.int64)
 
@@ -74,13 +80,13 @@ def _signed(rows: DataFrame, k: int, percent: int, ranks: np.ndarray) -> DataFra
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, bitmaps, rare = [], [], [], []
+            sizes, digests, bitmaps, wide, rare = [], [], [], [], []
             for grams in row_shingles(batch.column(1), k):
                 n = len(grams)
                 sizes.append(n)
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-                odd = np.bincount((grams >> np.uint64(55)).astype(np.int64), minlength=BITS) & 1
-                bitmaps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                bitmaps.append(_parity(grams, BITS))
+                wide.append(_parity(grams, WIDE_BITS) if n > 2 * BITS else grams[:0].view(np.int64))
                 keys = (ranks[_cell(grams)] << np.uint64(60)) | (grams >> np.uint64(4))
                 keep = n - -(-n * percent // 100) + 1 if n else 0
                 rare.append((np.partition(keys, keep - 1)[:keep] if keep < n else keys).view(np.int64))
@@ -88,42 +94,80 @@ def _signed(rows: DataFrame, k: int, percent: int, ranks: np.ndarray) -> DataFra
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n": pa.array(sizes, pa.int64()), "band": pa.array(bands, pa.int32()),
                 "digest": pa.array(digests, pa.binary()), "bits": lists(bitmaps, pa.int64()),
-                "rare": lists(rare, pa.int64())})
+                "wide": lists(wide, pa.int64()), "rare": lists(rare, pa.int64())})
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, n long, band int, digest binary, bits array<long>, rare array<long>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, n long, band int, digest binary, bits array<long>, "
+                                 "wide array<long>, rare array<long>")
+
+
+def _marked(nodes: DataFrame, limit: int = 1 << 27) -> np.ndarray:
+    """Bit table of the hashes of ``nodes``, of 64 bits a node and ``limit`` bits at most."""
+    size = 1 << max(10, min(limit, 64 * nodes.count()).bit_length() - 1)
+    place = F.pmod(F.xxhash64("node"), F.lit(size))
+    words = (nodes.groupBy(F.shiftright(place, 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(node), 64) as int))")).alias("bits")).toArrow())
+    out = np.zeros(size // 64, np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return np.unpackbits(out.view(np.uint8), bitorder="little") > 0
+
 
+def _sets(rows: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
+    """(node, grams): the sorted n-gram arrays of ``nodes``, and of few others.
 
-def _sets(rows: DataFrame, k: int) -> DataFrame:
-    """(node, grams): the sorted n-gram array of every text."""
+    Texts are sifted where they are read, by a bit table of bounded size, so
+    that no text is shuffled.  What the table lets through by chance meets no
+    pair later on.
+    """
+    table = rows.sparkSession.sparkContext.broadcast(np.packbits(_marked(nodes)))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(table.value.size * 8)).alias("place")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(table.value) > 0
         for batch in batches:
+            batch = batch.filter(pa.array(marked[batch.column(2).to_numpy()]))
             grams = [g.view(np.int64) for g in row_shingles(batch.column(1), k)]
             yield pa.record_batch({"node": batch.column(0), "grams": lists(grams, pa.int64())})
 
-    return rows.mapInArrow(build, f"node {rows.schema['doc_id'].dataType.simpleString()}, grams array<long>")
+    return rows.select("doc_id", "text", place).mapInArrow(
+        build, f"node {rows.schema['doc_id'].dataType.simpleString()}, grams array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, marks: DataFrame, rows: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (u, v) whose exact similarity reaches the threshold."""
+    sizes = F.struct("n", "bits", "wide")
+    apart = F.aggregate(F.zip_with("x.wide", "y.wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0),
+                        lambda total, n: total + F.coalesce(n, F.lit(0)))
+    both_wide = (F.size("x.wide") > 0) & (F.size("y.wide") > 0)
+    near = (pairs.join(marks.select(F.col("node").alias("u"), sizes.alias("x")), "u")
+            .join(marks.select(F.col("node").alias("v"), sizes.alias("y")), "v")
+            .where(_may_match(percent) & (~both_wide | _room(apart, percent))).select("u", "v"))
+    pairs = staged(near, "ngram-pairs")
+    nodes = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    sets = staged(_sets(rows, nodes, k), "ngram-sets")
     left = sets.select(F.col("node").alias("u"), F.col("grams").alias("x"))
     right = sets.select(F.col("node").alias("v"), F.col("grams").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "u").join(right, "v")
-            .where(both * (100 + percent) >= percent * (F.size("x") + F.size("y"))).select("u", "v").distinct())
+    return staged(pairs.join(left, "u").join(right, "v")
+                  .where(both * (100 + percent) >= percent * (F.size("x") + F.size("y"))).select("u", "v").distinct(),
+                  "ngram-links")
 
 
-def _may_match(percent: int) -> Column:
-    """Whether sizes and bitmaps of x and y leave room for the threshold.
+def _room(apart: Column, percent: int) -> Column:
+    """Whether the threshold is in reach if x and y differ in ``apart`` n-grams at least.
 
-    Every bit in which the parity bitmaps differ stands for an n-gram that
+    Every bit in which two parity bitmaps differ stands for an n-gram that
     only one of the sets has.
     """
     size = F.col("x.n") + F.col("y.n")
+    return (size - apart) * (100 + percent) >= size * 2 * percent
+
+
+def _may_match(percent: int) -> Column:
+    """Whether sizes and bitmaps of x and y leave room for the threshold."""
     apart = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(BITS // 64)), F.lit(0))
     near = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
-    return near & ((size - apart) * (100 + percent) >= size * 2 * percent)
+    return near & _room(apart, percent)
 
 
 def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -149,26 +193,24 @@ def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80, id_col: s
     shared = (keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"))
               .where("a < b").select("key"))
     tiles = staged(keyed.join(shared, "key"), "ngram-tiles")
-    met = tiles.select(F.col("node").alias("doc_id")).distinct()
-    sets = staged(_sets(rows.join(met, "doc_id", "left_semi"), k), "ngram-sets")
+    marks = first.select(F.col("doc_id").alias("node"), "n", "bits", "wide")
 
     heads = tiles.groupBy("key", "band").agg(F.min("node").alias("v"))
     stars = (tiles.join(heads, ["key", "band"]).where("node <> v")
              .select(F.col("node").alias("u"), "v").distinct())
-    links = staged(_linked(stars, sets, percent), "ngram-links")
+    links = _linked(stars, marks, rows, k, percent)
     so_far = connected_components(links)
 
     placed = tiles.join(so_far, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = (placed.groupBy("key").agg(F.min("component").alias("lead"), F.max("component").alias("last"))
              .where("lead < last").select("key", "lead"))
-    marks = first.select(F.col("doc_id").alias("node"), "n", "bits")
-    unsettled = staged(placed.join(split, "key").join(marks, "node"), "ngram-unsettled")
+    unsettled = staged(placed.join(split, "key").join(marks.drop("wide"), "node"), "ngram-unsettled")
     outside = unsettled.where("component <> lead").withColumn(
         "band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
     pairs = (outside.alias("x").join(unsettled.alias("y"), ["key", "band"])
              .where((F.col("x.component") != F.col("y.component")) & _may_match(percent))
              .select(F.greatest("x.node", "y.node").alias("u"), F.least("x.node", "y.node").alias("v")).distinct())
-    joined = connected_components(links.unionByName(_linked(pairs, sets, percent)))
+    joined = connected_components(links.unionByName(_linked(pairs, marks, rows, k, percent)))
 
     named = (classes.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .select("digest", F.coalesce("component", "doc_id").alias("component_id")))
