@@ -1,9 +1,9 @@
 """Exact self-join of texts on the Jaccard similarity of their word n-grams.
 
 Texts with equal n-gram sets fall into one class first.  A pair over the
-threshold must share one of the rarest n-grams of either text (the prefix
-filter) and have similar set sizes, so classes meet only in tiles: one rare
-n-gram and one band of sizes.  Within a tile
+threshold must share one of the rarest n-grams of either text, among the very
+rarest ones of the smaller (the prefix filter), and have similar set sizes, so
+classes meet only in tiles: one rare n-gram and one band of sizes.  Within a tile
 
 1. every class is compared with the tile's first one, which joins most groups
    of copies with one comparison a member;
@@ -34,7 +34,7 @@ from trendline.operators.components import connected_components
 #: Cells of the table of n-gram frequencies; its size does not depend on the data.
 CELLS = 1 << 16
 #: Bits of the parity bitmap that every set has, and of a second one for sets too large for the first.
-BITS, WIDE_BITS = 512, 8192
+BITS, WIDE_BITS = 1024, 8192
 
 
 def _frequencies(rows: DataFrame, k: int) -> np.ndarray:
@@ -80,7 +80,7 @@ def _signed(rows: DataFrame, k: int, percent: int, ranks: np.ndarray) -> DataFra
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, bitmaps, wide, rare = [], [], [], [], []
+            sizes, digests, bitmaps, wide, rare, short = [], [], [], [], [], []
             for grams in row_shingles(batch.column(1), k):
                 n = len(grams)
                 sizes.append(n)
@@ -89,16 +89,19 @@ def _signed(rows: DataFrame, k: int, percent: int, ranks: np.ndarray) -> DataFra
                 wide.append(_parity(grams, WIDE_BITS) if n > 2 * BITS else grams[:0].view(np.int64))
                 keys = (ranks[_cell(grams)] << np.uint64(60)) | (grams >> np.uint64(4))
                 keep = n - -(-n * percent // 100) + 1 if n else 0
-                rare.append((np.partition(keys, keep - 1)[:keep] if keep < n else keys).view(np.int64))
+                first = np.sort(np.partition(keys, keep - 1)[:keep] if keep < n else keys)
+                rare.append(first.view(np.int64))
+                short.append(n - -(-2 * n * percent // (100 + percent)) + 1)
             bands = [int(math.log(n) / width) if n else -1 for n in sizes]
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n": pa.array(sizes, pa.int64()), "band": pa.array(bands, pa.int32()),
                 "digest": pa.array(digests, pa.binary()), "bits": lists(bitmaps, pa.int64()),
-                "wide": lists(wide, pa.int64()), "rare": lists(rare, pa.int64())})
+                "wide": lists(wide, pa.int64()), "rare": lists(rare, pa.int64()),
+                "short": pa.array(short, pa.int64())})
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(sign, f"doc_id {kind}, n long, band int, digest binary, bits array<long>, "
-                                 "wide array<long>, rare array<long>")
+                                 "wide array<long>, rare array<long>, short long")
 
 
 def _marked(nodes: DataFrame, limit: int = 1 << 27) -> np.ndarray:
@@ -189,9 +192,10 @@ def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80, id_col: s
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     first = filled.join(classes, ["digest", "doc_id"], "left_semi")
 
-    keyed = first.select(F.col("doc_id").alias("node"), "band", F.explode("rare").alias("key"))
-    shared = (keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-              .where("a < b").select("key"))
+    keyed = (first.select(F.col("doc_id").alias("node"), "band", "short", F.posexplode("rare").alias("place", "key"))
+             .select("node", "band", "key", (F.col("place") < F.col("short")).alias("rarest")))
+    shared = (keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.max("rarest").alias("rarest"))
+              .where("a < b and rarest").select("key"))
     tiles = staged(keyed.join(shared, "key"), "ngram-tiles")
     marks = first.select(F.col("doc_id").alias("node"), "n", "bits", "wide")
 
@@ -208,7 +212,9 @@ def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80, id_col: s
     outside = unsettled.where("component <> lead").withColumn(
         "band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
     pairs = (outside.alias("x").join(unsettled.alias("y"), ["key", "band"])
-             .where((F.col("x.component") != F.col("y.component")) & _may_match(percent))
+             .where((F.col("x.component") != F.col("y.component")) & _may_match(percent)
+                    & F.when(F.col("x.n") < F.col("y.n"), F.col("x.rarest")).when(
+                        F.col("x.n") > F.col("y.n"), F.col("y.rarest")).otherwise(F.col("x.rarest") | F.col("y.rarest")))
              .select(F.greatest("x.node", "y.node").alias("u"), F.least("x.node", "y.node").alias("v")).distinct())
     joined = connected_components(links.unionByName(_linked(pairs, marks, rows, k, percent)))
 
