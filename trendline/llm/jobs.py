@@ -7,11 +7,15 @@ apply them to whole tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendline.llm import language, mixing, ngram_join, quality
-from trendline.sources.tables import read_table
+from trendline.llm import (
+    fingerprints, language, licenses, mixing, ngram_join, quality, segmentation, token_files, url_filter, vector_search,
+)
+from trendline.sources.tables import new_work_dir, read_table
 
 
 def _fold(folds: int) -> Column:
@@ -48,3 +52,47 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group of near copies of every document: four-word n-grams, Jaccard similarity of 0.85 or more."""
     return ngram_join.jaccard_components(read_table(spark, root, "documents"), k=4, percent=85)
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited copy and to the next document."""
+    return fingerprints.compare_with_edits(read_table(spark, root, "documents"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Known licence texts and notices in all documents."""
+    return licenses.find_licenses(read_table(spark, root, "documents"))
+
+
+def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document."""
+    return segmentation.sample_segmentations(read_table(spark, root, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+#: Host, path and action of the rules for crawled pages.
+URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each crawled page may be used, by the rules for its host and path."""
+    rules = spark.createDataFrame(list(URL_RULES), "host string, path string, action string")
+    return url_filter.judge_urls(read_table(spark, root, "pages"), rules)
+
+
+def token_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token files, each ending in token 2, and index what the files hold."""
+    folder = new_work_dir(spark, "token-files")
+    token_files.write_tokens(read_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), folder, end_id=2)
+    return token_files.read_tokens(spark, folder, ids=False)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    rows = read_table(spark, root, "embeddings")
+    vectors = rows.select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    return vector_search.top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def _tokenizer(name: str) -> str:
+    """File of a public tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
