@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from trendline.llm.arrow_text import lists, mix
 
 #: Lattice edges a task keeps at hand.
-KNOWN_EDGES = 8_000_000
+KNOWN_EDGES = 14_000_000
 _CHUNK = re.compile(" *[^ ]+| +")
 
 
@@ -94,7 +94,7 @@ class Lattices:
     def clear(self) -> None:
         """Forget all words."""
         self.roots: dict[str, int] = {}
-        self.first, self.upto, self.logs, self.to, self.piece = array("q"), array("d"), array("d"), array("q"), array("q")
+        self.first, self.upto, self.logs, self.to, self.piece = array("q"), array("f"), array("d"), array("i"), array("i")
 
     def add(self, words: list[str]) -> None:
         """Build the lattices of ``words``, none of them known yet or empty."""
@@ -126,12 +126,12 @@ class Lattices:
         self.roots.update(zip(words, (node + ends - lengths).tolist(), strict=True))
         for store, new in ((self.first, first), (self.upto, upto), (self.logs, logs),
                            (self.to, np.where(inner, right + node, -1)), (self.piece, ids)):
-            store.frombytes(new.tobytes())
+            store.frombytes(new.astype(store.typecode).tobytes())
 
     def views(self) -> tuple[np.ndarray, ...]:
         """The table as arrays; no word can be added while they are in use."""
-        kinds = ((self.upto, float), (self.logs, float), (self.first, np.int64), (self.to, np.int64), (self.piece, np.int64))
-        return tuple(np.frombuffer(store, kind) if store else np.zeros(0, kind) for store, kind in kinds)
+        return tuple(np.frombuffer(store, store.typecode) if store else np.zeros(0, store.typecode)
+                     for store in (self.upto, self.logs, self.first, self.to, self.piece))
 
     def _matches(self, points: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, end, id and weight of every piece in the words; id -1 - c for a character c without one."""
