@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 # ISO-8601 instant: date, 'T', time with optional fraction, then Z or an offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def strip_space(c: Column) -> Column:
@@ -25,7 +25,7 @@ def strip_space(c: Column) -> Column:
 def counter_from_text(c: Column) -> Column:
     """An optional sign and digits within BIGINT range, after trimming; else null."""
     t = strip_space(c)
-    return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?\d+\z"), t.try_cast("bigint"))
 
 
 def int_in_range(c: Column) -> Column:

@@ -16,25 +16,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A duration read by unit name: days, then an optional time part.
-EXACT_DURATION_PATTERN = r"^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?$"
-
-
-def _pad2(c: Column) -> Column:
-    # lpad pads short text and cuts longer text to its first two characters.
-    return F.lpad(c, 2, "0")
+EXACT_DURATION_PATTERN = r"^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?\z"
 
 
 def duration_compat(duration: Column) -> Column:
-    """Clock text under the positional rule; null input gives ``00:00``."""
-    pieces = F.split(F.regexp_replace(F.regexp_replace(duration, "PT", ""), "[HMS]", ":"), ":", -1)
-    k = F.size(pieces)
-    t1, t2, t3 = F.get(pieces, 0), F.get(pieces, 1), F.get(pieces, 2)
-    hours = F.when(k >= 3, t1).otherwise(F.lit("0"))
-    minutes = F.when(k >= 3, t2).when(k == 2, t1).otherwise(F.lit("0"))
-    seconds = F.when(k >= 3, t3).when(k == 2, t2).otherwise(t1)
-    hh, mm, ss = _pad2(hours), _pad2(minutes), _pad2(seconds)
-    clock = F.when(ss == "00", F.concat_ws(":", hh, mm)).otherwise(F.concat_ws(":", hh, mm, ss))
-    return F.when(duration.isNull(), F.lit("00:00")).otherwise(clock)
+    """Clock text under the positional rule; null input gives ``00:00``.
+
+    The last three places of a short text, or the first three of a long one,
+    are hours, minutes and seconds, two characters each; zero seconds are left out.
+    """
+    found = F.split(F.translate(F.replace(duration, F.lit("PT"), F.lit("")), "HMS", ":::"), ":", -1)
+    places = F.slice(F.concat(F.array_repeat(F.lit("0"), 3 - F.size(found)), found), 1, 3)
+    clock = F.array_join(F.transform(places, lambda p: F.lpad(p, 2, "0")), ":")
+    return F.coalesce(F.regexp_replace(clock, r"(?s)^(.*):00\z", "$1"), F.lit("00:00"))
 
 
 def duration_seconds(duration: Column) -> Column:
@@ -42,19 +36,19 @@ def duration_seconds(duration: Column) -> Column:
     valid = duration.rlike(EXACT_DURATION_PATTERN) & duration.rlike(r"\d")
 
     def part(i: int) -> Column:
-        text = F.regexp_extract(duration, EXACT_DURATION_PATTERN, i)
-        return F.coalesce(F.when(text != "", text).try_cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+        digits = F.regexp_replace(F.regexp_extract(duration, EXACT_DURATION_PATTERN, i), "^0+", "")
+        return F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("decimal(20,0)"))
 
+    # A part or a total beyond BIGINT gives null.
     total = part(1) * 86400 + part(2) * 3600 + part(3) * 60 + part(4)
-    # Digit runs too long for the arithmetic, or totals beyond BIGINT, give null.
-    too_long = F.regexp_extract(duration, r"(\d{20,})", 1) != ""
-    return F.when(valid & ~too_long, total.try_cast("bigint"))
+    return F.when(valid, total.try_cast("bigint"))
 
 
 def duration_exact(duration: Column) -> Column:
     """``HH:MM:SS`` with at least two hour digits, or null when invalid."""
     s = duration_seconds(duration)
-    clock = F.format_string("%02d:%02d:%02d", F.floor(s / 3600), F.floor((s % 3600) / 60), s % 60)
+    hours = ((s - s % 3600).cast("decimal(19,0)") / 3600).cast("bigint")
+    clock = F.format_string("%02d:%02d:%02d", hours, F.floor((s % 3600) / 60), s % 60)
     return F.when(s.isNotNull(), clock)
 
 

@@ -15,9 +15,9 @@ _WIDE = "decimal(38,0)"
 
 
 def total(c: Column | str) -> Column:
-    """Sum of the non-null values as BIGINT; 0 when there are none."""
+    """Sum of the non-null values as BIGINT; 0 when there are none, an error beyond BIGINT."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.sum(c.cast("decimal(20,0)")).try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(F.sum(c.cast("decimal(20,0)")), F.lit(0)).cast("bigint")
 
 
 def rounded_quotient(s: Column, n: Column) -> Column:

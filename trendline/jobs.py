@@ -255,7 +255,14 @@ def region_list_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
     """Unusable or repeated fetched pages with their reason."""
-    return quality.quarantine_bad_pages(tables.chart_pages(spark, root))
+    side_table = tables.new_work_dir(spark, "quarantine")
+    quality.quarantine(tables.chart_pages(spark, root), side_table)
+    return spark.read.parquet(side_table)
+
+
+def channel_rank_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel's rank by views on every day it charted, and its move since the day before that."""
+    return trends.channel_rank_history(tables.trend_facts(spark, root))
 
 
 # Sinks and daily jobs -----------------------------------------------------------------

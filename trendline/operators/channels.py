@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendline.functions.text import normalized_tags
-from trendline.sources.tables import shared_root
+from trendline.operators.components import connected_components
 
 
 def channel_name_collisions(facts: DataFrame) -> DataFrame:
@@ -40,33 +40,22 @@ def video_attribute_drift(facts: DataFrame) -> DataFrame:
                      | (F.col("categories") > 1))
 
 
-def channel_identity_clusters(facts: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected components of channel ids linked by a shared display name.
+def channel_identity_clusters(facts: DataFrame) -> DataFrame:
+    """Connected components of channel ids linked by a shared display name, to any depth.
 
-    Label propagation over the id-name bipartite graph: every name takes the
-    smallest label of its ids, every id the smallest label of its names, until
-    no label changes.  Each round is two partially aggregated shuffles of the
-    distinct (id, name) edges; labels are checkpointed every round so lineage
-    stays flat.  Rounds grow with the graph's diameter, not its size.
+    Every id is linked to the smallest id of each of its names, which connects
+    the ids of a name without listing their pairs.
     """
-    shared_root(facts.sparkSession)
     ids = facts.where(F.col("channel_id").isNotNull()).select("channel_id").distinct()
-    edges = (facts.where(F.col("channel_id").isNotNull() & F.col("channel_name").isNotNull())
-             .select("channel_id", "channel_name").distinct().checkpoint(eager=True))
-    labels = ids.select("channel_id", F.col("channel_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        name_label = edges.join(labels, "channel_id").groupBy("channel_name").agg(F.min("label").alias("nl"))
-        via_names = edges.join(name_label, "channel_name").groupBy("channel_id").agg(F.min("nl").alias("nl"))
-        new = (labels.join(via_names, "channel_id", "left")
-               .select("channel_id", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.coalesce("nl", "label") < F.col("label")).alias("changed"))).checkpoint(eager=True)
-        labels = new.select("channel_id", "label")
-        if new.where("changed").isEmpty():
-            break
-    else:
-        raise RuntimeError("channel clusters did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("channel_id", F.col("label").alias("cluster_id"), "size")
+    uses = (facts.where(F.col("channel_id").isNotNull() & F.col("channel_name").isNotNull())
+            .select("channel_id", "channel_name").distinct())
+    first = uses.groupBy("channel_name").agg(F.min("channel_id").alias("v"))
+    links = uses.join(first, "channel_name").select(F.col("channel_id").alias("u"), "v")
+    found = connected_components(links).withColumnRenamed("node", "channel_id")
+    labels = ids.join(found, "channel_id", "left").select(
+        "channel_id", F.coalesce("component", "channel_id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster_id").select("channel_id", "cluster_id", "size")
 
 
 def tag_frequency(facts: DataFrame) -> DataFrame:

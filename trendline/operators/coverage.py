@@ -26,7 +26,7 @@ def region_day_coverage(snaps: DataFrame, regions: DataFrame) -> DataFrame:
     if lo is None:
         return wanted.select("country_code", F.lit(None).cast("date").alias("extract_date"),
                              F.lit("missing").alias("state")).limit(0)
-    days = wanted.select("country_code", F.explode(F.sequence(F.greatest("added_on", F.lit(lo)), F.lit(hi)))
+    days = wanted.where(F.col("added_on") <= F.lit(hi)).select("country_code", F.explode(F.sequence(F.greatest("added_on", F.lit(lo)), F.lit(hi)))
                          .alias("extract_date")).distinct()
     j = days.join(seen, ["country_code", "extract_date"], "left")
     return (j.where(F.col("best").isNull() | (F.col("best") == 0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendline.functions.casts import strip_space
-from trendline.sources.pages import PAGE_STATUS_DDL, page_failure
+from trendline.sources.pages import PAGE_STATUS_DDL, is_json_object, page_failure
 
 OK, BLANK, MALFORMED, DUPLICATE = "ok", "blank", "malformed", "duplicate"
 
@@ -46,7 +46,7 @@ def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
     aggregate (combined map-side, so a page fetched very many times stays
     cheap) joined back to the pages.
     """
-    is_object = F.json_object_keys("body").isNotNull()
+    is_object = is_json_object(F.col("body"))
     has_items = is_object & F.from_json("body", PAGE_STATUS_DDL).getField("items").isNotNull()
     failure = page_failure(F.col("http_status"), F.col("ok"), is_object, has_items)
     p = pages.select("page_id", "run_id", "page_no", "fetched_at", failure.alias("failure"),
@@ -64,6 +64,17 @@ def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def quarantine(pages: DataFrame, side_table: str) -> DataFrame:
+    """Write the bad pages with their reason to ``side_table``; return the good pages.
+
+    Chains are replayed from all pages, not from these, as a failed page is
+    what ends a chain.
+    """
+    quarantine_bad_pages(pages).write.mode("append").parquet(side_table)
+    bad = pages.sparkSession.read.parquet(side_table).select("page_id")
+    return pages.join(bad, "page_id", "left_anti")
+
+
 # Reference SQL (DuckDB).
 
 REGION_LIST_VALIDATION_SQL = """with b as (

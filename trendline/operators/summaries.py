@@ -196,8 +196,12 @@ def fact_null_profile(facts: DataFrame) -> DataFrame:
 
 
 def row_digest(columns: list[str]) -> "F.Column":
-    """SHA-256 of a row's values in a fixed JSON encoding (nulls kept), as its identity."""
-    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+    """SHA-256 of a row's values in a fixed JSON encoding (nulls kept), as its identity.
+
+    Timestamps are written with all six decimals, which the encoding would cut to three.
+    """
+    return F.sha2(F.to_json(F.struct(*columns), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
 
 
 def chart_size_by_day(facts: DataFrame) -> DataFrame:

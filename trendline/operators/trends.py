@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendline.functions.casts import utc_date
+from trendline.functions.measures import total
 
 
 def _keys(facts: DataFrame) -> DataFrame:
@@ -220,3 +221,28 @@ f as (select *, cast(reached - min(reached) over (partition by video_id) as inte
 select video_id, country_code, reached, offset_days,
   cast(dense_rank() over (partition by video_id order by reached) as integer) as arrival
 from f where offset_days < 7"""
+
+
+def channel_rank_history(facts: DataFrame) -> DataFrame:
+    """Daily rank of every channel id by its summed views, with the change since its last charted day.
+
+    Tied channels share a rank and the next one is skipped.  Ranks come from
+    how many channels have each total, so a day's window holds one row per
+    distinct total, not one per channel.
+    """
+    days = (facts.where(F.col("channel_id").isNotNull() & F.col("extract_date").isNotNull())
+            .groupBy("channel_id", "extract_date").agg(total("views").alias("total_views")))
+    above = Window.partitionBy("extract_date").orderBy(F.desc("total_views")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (days.groupBy("extract_date", "total_views").agg(F.count(F.lit(1)).alias("n"))
+             .select("extract_date", "total_views", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias("rank")))
+    own = Window.partitionBy("channel_id").orderBy("extract_date")
+    return (days.join(ranks, ["extract_date", "total_views"])
+            .select("channel_id", "extract_date", "total_views", "rank", F.lag("extract_date").over(own).alias("prev_date"),
+                    (F.lag("rank").over(own) - F.col("rank")).alias("rank_change")))
+
+
+CHANNEL_RANK_HISTORY_SQL = """with d as (select channel_id, extract_date, cast(coalesce(sum(views), 0) as bigint) as total_views
+  from trend_facts where channel_id is not null group by all),
+r as (select *, cast(rank() over (partition by extract_date order by total_views desc) as integer) as rank from d)
+select *, lag(extract_date) over w as prev_date, lag(rank) over w - rank as rank_change
+from r window w as (partition by channel_id order by extract_date)"""

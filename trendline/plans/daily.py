@@ -84,7 +84,7 @@ def land_day(spark: SparkSession, pages: DataFrame, regions: DataFrame, run_date
     Returns the per-region report (country_code, extract_date, run_id,
     n_videos, status), staged so later steps read a fixed copy.
     """
-    replay = ChartReplay(pages)
+    replay = ChartReplay(pages.where(F.col("extract_date") == F.lit(run_date).cast("date")))
     report = extract_day(replay, regions, run_date)
     report_path = targets.report(f"extract-{run_date}")
     storage.replace_table(report, report_path)
@@ -125,19 +125,11 @@ def daily_run(spark: SparkSession, pages: DataFrame, regions: DataFrame, facts:
                    F.coalesce("rows_replaced", F.lit(0)).cast("bigint").alias("rows_replaced")))
     out_path = targets.report(f"daily-{run_date}")
     storage.replace_table(out, out_path)
-    # A region whose fetch succeeded with zero videos still replaces its slice:
-    # its old rows are dropped by overwriting the slice with nothing.
-    emptied = (ok_regions.join(loaded, "country_code", "left_anti")
-               .join(before, "country_code", "left_semi"))
-    if not emptied.isEmpty():
-        keep = facts.where(F.col("extract_date") != day).unionByName(
-            facts.where(F.col("extract_date") == day).join(
-                ok_regions, "country_code", "left_anti"))
-        staged = targets.report(f"facts-{run_date}")
-        storage.write_facts(keep.unionByName(load), staged)
-        storage.write_facts(storage.read_facts(spark, staged), targets.facts)
-    else:
-        storage.replace_fact_slices(load, targets.facts)
+    storage.replace_fact_slices(load, targets.facts)
+    # A region whose fetch succeeded without videos replaces its slice with nothing.
+    emptied = storage.read_parquet(spark, out_path).where("status = 'ok' and rows_loaded = 0 and rows_replaced > 0")
+    for row in emptied.collect():  # at most one per configured region
+        storage.empty_fact_slice(spark, targets.facts, run_date, row["country_code"])
     rebuild_summaries(spark, storage.read_facts(spark, targets.facts), targets)
     return storage.read_parquet(spark, out_path)
 
@@ -166,12 +158,6 @@ def fact_partition_write(spark: SparkSession, facts: DataFrame, path: str) -> Da
         "extract_date", "country_code").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def usable_slices(snaps: DataFrame) -> DataFrame:
-    """(extract_date, country_code) of every path with a non-empty version."""
-    chosen = chosen_versions(snaps, usable_only=True)
-    return chosen.select(slice_date(F.col("extract_date")).alias("extract_date"), "country_code").distinct()
-
-
 # Reference SQL (DuckDB) ----------------------------------------------------------------
 
 def _fact_select_sql() -> str:

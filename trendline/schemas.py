@@ -13,9 +13,7 @@ from pyspark.sql import types as T
 
 # Fields of a fetched page body that the pipeline reads.  Counters and sizes
 # are strings: a string schema accepts both ``12`` and ``"12"``.
-PAGE_BODY_DDL = """
-nextPageToken STRING,
-items ARRAY<STRUCT<
+ITEM_DDL = """
   id STRING,
   snippet STRUCT<
     publishedAt STRING, channelId STRING, title STRING, description STRING,
@@ -27,7 +25,7 @@ items ARRAY<STRUCT<
     regionRestriction STRUCT<allowed ARRAY<STRING>, blocked ARRAY<STRING>>>,
   statistics STRUCT<
     viewCount STRING, likeCount STRING, dislikeCount STRING, favoriteCount STRING,
-    commentCount STRING>>>
+    commentCount STRING>
 """
 
 # The 26 keys of a video record, in the order landed documents carry them.

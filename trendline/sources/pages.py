@@ -9,8 +9,7 @@ token of the next page.  The recorded pages are replayed as a Spark job:
    pages) the earliest fetch wins;
 3. chains are followed one link per round with an equi-join of the current
    frontier (one page per live run) against the request table.  The request
-   table is checkpointed once and partitioned on the join key, so each round
-   shuffles only the frontier; the number of rounds is the longest chain.
+   table is checkpointed once; the number of rounds is the longest chain.
 
 No run is ever collected into one task, so a run with a huge chain costs
 rounds, not memory.
@@ -22,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendline.functions.casts import strip_space
-from trendline.schemas import PAGE_BODY_DDL
+from trendline.schemas import ITEM_DDL
 from trendline.sources.tables import shared_root
 
-# Only what chain replay needs: the next token and each item's id.
-PAGE_STATUS_DDL = "nextPageToken STRING, items ARRAY<STRUCT<id STRING>>"
+# Items stay text here, so that one element of another kind does not void the array.
+PAGE_STATUS_DDL = "nextPageToken STRING, items ARRAY<STRING>"
 
 # Failure reasons, in the order they are tested on a page.
 NO_RESPONSE, HTTP_ERROR, BAD_JSON, NO_ITEMS, MISSING_PAGE, BLANK_REGION = (
@@ -38,6 +37,12 @@ def region_code(country_code: Column) -> Column:
     return strip_space(country_code)
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether the text is one JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+
+
 def page_failure(http_status: Column, ok: Column, is_object: Column, has_items: Column) -> Column:
     """First reason a page is unusable, or null for a usable page."""
     return (F.when(http_status.isNull(), F.lit(NO_RESPONSE))
@@ -57,7 +62,7 @@ def page_status(pages: DataFrame) -> DataFrame:
     parsed = pages.select(
         "run_id", "page_id", "page_no", "page_token", "fetched_at", "http_status", "ok", "country_code",
         "extract_date",
-        F.json_object_keys("body").isNotNull().alias("is_object"),
+        is_json_object(F.col("body")).alias("is_object"),
         body.alias("j"))
     items = F.col("j.items")
     next_token = F.col("j.nextPageToken")
@@ -65,7 +70,7 @@ def page_status(pages: DataFrame) -> DataFrame:
         "run_id", "page_id", "page_no", "page_token", "fetched_at", "http_status", "ok", "country_code",
         region_code(F.col("country_code")).alias("region"), "extract_date", "is_object",
         F.when(F.col("is_object") & items.isNotNull(), F.size(items)).cast("int").alias("items"),
-        F.when(F.col("is_object"), F.col("j.items.id")).alias("ids"),
+        F.when(F.col("is_object"), F.transform(items, lambda x: F.get_json_object(x, "$.id"))).alias("ids"),
         F.when(F.col("is_object"), next_token).alias("next_token"),
         (F.col("is_object") & next_token.isNotNull() & (next_token != "")).alias("has_next"),
         page_failure(F.col("http_status"), F.col("ok"), F.col("is_object"),
@@ -163,8 +168,9 @@ def parse_items(pages: DataFrame) -> DataFrame:
     Columns: page_id, item_pos, then the record fields.  Absent objects and
     leaves give nulls; counters stay text.
     """
-    body = F.from_json(F.col("body"), PAGE_BODY_DDL)
-    exploded = pages.select("page_id", F.posexplode(body.getField("items")).alias("item_pos", "it"))
+    body = F.from_json(F.col("body"), PAGE_STATUS_DDL)
+    exploded = (pages.select("page_id", F.posexplode(body.getField("items")).alias("item_pos", "it"))
+                .withColumn("it", F.from_json("it", ITEM_DDL)))
     sn = F.col("it.snippet")
     cd = F.col("it.contentDetails")
     st = F.col("it.statistics")

@@ -54,7 +54,7 @@ def raw_schema() -> T.StructType:
 def read_documents(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Landed documents with an explicit schema (never inferred).
 
-    With ``day`` only that day's directories are listed (partition pruning);
+    With ``day`` only that day's files are read (partition pruning);
     a day with no documents gives an empty, fully typed frame.
     """
     df = spark.read.schema(raw_schema()).option("basePath", root).json(root)
@@ -123,6 +123,13 @@ def replace_fact_slices(facts: DataFrame, path: str) -> None:
     _facts_writer(facts).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def empty_fact_slice(spark: SparkSession, path: str, day: str, country_code: str) -> None:
+    """Replace one stored slice with an empty file; a dynamic overwrite leaves slices without rows alone."""
+    columns = [f for f in FACT_TABLE.fields if f.name not in SLICE_COLUMNS]
+    (spark.createDataFrame([], T.StructType(columns)).coalesce(1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").parquet(f"{path}/extract_date={day}/country_code={country_code}"))
+
+
 def write_facts(facts: DataFrame, path: str) -> None:
     """Write a whole fact table, partitioned by chart day and region."""
     _facts_writer(facts).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)

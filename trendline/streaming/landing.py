@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,8 +73,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
-    except Exception:  # the folder does not exist yet
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing written yet
+            return False
+        raise
 
 
 # Slice upserts -----------------------------------------------------------------------
@@ -174,9 +177,9 @@ def stream_channel_totals(spark: SparkSession, source: str, target: str, checkpo
         F.sum("sum_likes").alias("sl"), F.sum("n_likes").alias("nl"), F.sum("n_named").alias("nn"))
     return g.select(
         "channel_name",
-        F.coalesce(F.col("sv").try_cast("bigint"), F.lit(0).cast("bigint")).alias("total_views"),
+        F.coalesce("sv", F.lit(0)).cast("bigint").alias("total_views"),
         F.coalesce(rounded_quotient(F.col("sv"), F.col("nv")), F.lit(0.0)).alias("views_on_average"),
-        F.coalesce(F.col("sl").try_cast("bigint"), F.lit(0).cast("bigint")).alias("total_likes"),
+        F.coalesce("sl", F.lit(0)).cast("bigint").alias("total_likes"),
         F.coalesce(rounded_quotient(F.col("sl"), F.col("nl")), F.lit(0.0)).alias("likes_on_average"),
         F.col("nn").cast("bigint").alias("total_videos_in_trends"))
 
@@ -252,24 +255,26 @@ class PageIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("append").parquet(self.pages_path)
-        touched = batch.select("run_id").distinct()
-        self.emit(spark, touched, final=False)
+        batch.write.mode("append").partitionBy("extract_date").parquet(self.pages_path)
+        days = [r["extract_date"] for r in batch.select("extract_date").distinct().collect()]
+        self.emit(spark, batch.select("run_id").distinct(), days)
 
-    def emit(self, spark: SparkSession, runs: DataFrame | None, final: bool) -> None:
-        from trendline.plans.extract import ChartReplay, day_documents
+    def open_pages(self, spark: SparkSession) -> DataFrame:
+        """Stored pages of the runs that have not been emitted."""
         pages = spark.read.schema(CHART_PAGE_TABLE).parquet(self.pages_path)
-        if runs is not None:
-            pages = pages.join(runs, "run_id", "left_semi")
         if _exists(spark, self.emitted_path):
-            done = spark.read.parquet(self.emitted_path).select("run_id")
-            pages = pages.join(done, "run_id", "left_anti")
+            pages = pages.join(spark.read.parquet(self.emitted_path).select("run_id"), "run_id", "left_anti")
+        return pages
+
+    def emit(self, spark: SparkSession, runs: DataFrame, days: list) -> None:
+        """Emit those of ``runs`` that have ended; their pages lie on ``days``."""
+        from trendline.plans.extract import ChartReplay, day_documents
+        pages = self.open_pages(spark).where(F.col("extract_date").isin(days)).join(runs, "run_id", "left_semi")
         replay = ChartReplay(pages)
         ended = replay.outcomes.where(
-            (F.col("region") != "") & (F.lit(final) | F.col("reason").isNull()
-                                       | (F.col("reason") != "missing_page")))
+            (F.col("region") != "") & (F.col("reason").isNull() | (F.col("reason") != "missing_page")))
         snaps = replay.snapshots().join(ended.select("run_id"), "run_id", "left_semi")
-        staged = f"{self.target}/_staging/emit-{'final' if final else 'batch'}"
+        staged = f"{self.target}/_staging/emit"
         snaps.write.mode("overwrite").parquet(staged)
         snaps = spark.read.parquet(staged)
         if snaps.isEmpty():
@@ -284,16 +289,22 @@ class PageIngest:
 
 def stream_page_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Snapshots assembled from pages as they arrive; chains still waiting at the end are emitted empty."""
+    """Snapshots assembled from pages as they arrive.
+
+    Runs still waiting for a page show as empty in the result, but are neither
+    stored nor landed: a later call completes them.
+    """
+    from trendline.plans.extract import ChartReplay
     ingest = PageIngest(target)
     _run(page_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(ingest), checkpoint)
-    if _exists(spark, ingest.pages_path):
-        ingest.emit(spark, None, final=True)
-    if not _exists(spark, ingest.emitted_path):
+    columns = ["run_id", "country_code", "extract_date", "n_videos", "video_ids"]
+    if not _exists(spark, ingest.pages_path):
         return spark.createDataFrame([], "run_id bigint, country_code string, extract_date date, n_videos int, "
                                          "video_ids array<string>")
-    return spark.read.parquet(ingest.emitted_path).select("run_id", "country_code", "extract_date", "n_videos",
-                                                          "video_ids")
+    waiting = ChartReplay(ingest.open_pages(spark)).snapshots().select(*columns)
+    if not _exists(spark, ingest.emitted_path):
+        return waiting
+    return spark.read.parquet(ingest.emitted_path).select(*columns).unionByName(waiting)
 
 
 # Reference SQL (DuckDB) for the final state of each stream -----------------------------
