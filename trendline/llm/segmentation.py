@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from trendline.llm.arrow_text import lists, mix
 
 #: Lattice edges a task keeps at hand.
-KNOWN_EDGES = 14_000_000
+KNOWN_EDGES = 6_000_000
 _CHUNK = re.compile(" *[^ ]+| +")
 
 

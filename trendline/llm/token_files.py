@@ -33,7 +33,7 @@ from trendline.llm.staging import staged
 #: Tokens a file should hold, about 64 MB of ranks.
 FILE_TOKENS = 32_000_000
 #: Words whose tokens a task keeps at hand.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 1_000_000
 #: Null mark, id and number of tokens that each record begins with.
 _HEAD = "<BqI"
 #: The four lengths that each control byte stands for.
