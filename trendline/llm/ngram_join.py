@@ -69,9 +69,14 @@ def _cell(grams: np.ndarray) -> np.ndarray:
 
 
 def _ranks(frequencies: np.ndarray) -> np.ndarray:
-    """Rank of each cell from 0 to 15: by how many powers of two it exceeds the mean."""
-    share = np.maximum(frequencies, 1) / max(1.0, frequencies.mean())
-    return np.clip(np.floor(np.log2(share)), 0, 15).astype(np.uint64)
+    """Rank of each cell from 0 to 15: by how far it exceeds what chance would put there.
+
+    One n-gram that very many texts share lifts its cell many standard
+    deviations above the usual count, however large the corpus is.
+    """
+    usual = max(1.0, float(np.median(frequencies)))
+    excess = (frequencies - usual) / math.sqrt(usual)
+    return np.clip(np.floor(np.log2(np.maximum(excess / 2, 1))), 0, 15).astype(np.uint64)
 
 
 def _signed(rows: DataFrame, k: int, percent: int, ranks: np.ndarray) -> DataFrame:
