@@ -34,6 +34,8 @@ from trendline.llm.staging import staged
 FILE_TOKENS = 32_000_000
 #: Words whose tokens a task keeps at hand.
 KNOWN_WORDS = 1_000_000
+#: Punctuation that ends words.
+_CLOSING = b".,;:!?"
 #: Null mark, id and number of tokens that each record begins with.
 _HEAD = "<BqI"
 #: The four lengths that each control byte stands for.
@@ -44,28 +46,55 @@ _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     """Function from texts to their token ids as unsigned 32-bit integers.
 
-    ``tokenizer`` is the JSON text of a tokenizer that drops white space, so
-    that a text's ids are those of its words in a row.  Each word is encoded
-    once while it is remembered, many of them as one text.
+    ``tokenizer`` is the JSON text of a tokenizer that drops white space,
+    reads A-Z as a-z and parts letters and digits from punctuation, so that a
+    text's ids are those of its words in a row.  Each word is encoded once
+    while it is remembered, many of them as one text; its closing punctuation
+    is looked up apart.  Special tokens are told by their case, so texts that
+    may hold one keep theirs.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     from tokenizers import Tokenizer
 
     model, known = Tokenizer.from_str(tokenizer), {}
+    vocabulary, suffix = model.get_vocab(), getattr(model.model, "end_of_word_suffix", None)
+    last = np.zeros(1 + max(vocabulary.values()), bool)  # tokens that end a run of letters
+    last[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
+    special = [t.content.encode().lower() for t in model.get_added_tokens_decoder().values()]
+
+    def split(text: str) -> list[bytes]:
+        raw = text.encode()
+        low = raw.lower()
+        return (raw if any(t in low for t in special) else low).replace(b"\n", b" ").split(b" ")
+
+    def learn(new: list[str]) -> None:
+        new.sort(key=str.isalpha)
+        for at in range(0, len(new), 1000):
+            words = new[at:at + 1000]
+            text = " ".join(words)
+            ids = np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.flatnonzero(last[ids]) + 1
+            if len(cuts) != len(words) or not words[0].isalpha():  # some word is several, or none
+                offsets = model.encode(text, add_special_tokens=False).offsets
+                cuts = np.searchsorted(np.array([a for a, _ in offsets]), np.cumsum([len(w) + 1 for w in words]))
+            cuts, ids = (4 * cuts).tolist(), ids.tobytes()
+            known.update({w.encode(): ids[a:b] for w, a, b in zip(words, [0, *cuts[:-1]], cuts, strict=True)})
 
     def encode(texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        rows = [split(t) for t in texts]
         if len(known) > KNOWN_WORDS:
             known.clear()
-        new = list({w for words in split for w in words if w not in known})
-        for at in range(0, len(new), 1000):
-            words = new[at:at + 1000]
-            found = model.encode(" ".join(words), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(w) + 1 for w in words)])
-            cuts = 4 * np.searchsorted(np.array([a for a, _ in found.offsets]), starts)
-            ids = np.array(found.ids, "<u4").tobytes()
-            known.update(zip(words, (ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)), strict=True))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        new, closed = set(), []
+        for word in set().union(*rows).difference(known):
+            bare = word.rstrip(_CLOSING)
+            if len(bare) < len(word) and bare[-1:].isalnum():
+                closed.append((word, bare, word[len(bare):]))
+                new.update(closed[-1][1:])
+            else:
+                new.add(word)
+        learn([w.decode() for w in new.difference(known)])
+        known.update([(word, known[bare] + known[end]) for word, bare, end in closed])
+        return [b"".join(map(known.__getitem__, words)) for words in rows]
 
     return encode
 
