@@ -7,7 +7,8 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import data_dir
 from trendline import jobs
-from trendline.operators import channels, coverage, models, trends
+from trendline.operators import associations, channels, coverage, models, summaries, trends
+from trendline.plans import keyed_loads
 
 CASES = [
     (jobs.video_trend_summary, trends.VIDEO_TREND_SUMMARY_SQL),
@@ -27,6 +28,10 @@ CASES = [
     (jobs.region_day_coverage, coverage.REGION_DAY_COVERAGE_SQL),
     (jobs.channel_category_mix, channels.CHANNEL_CATEGORY_MIX_SQL),
     (jobs.video_region_spread, trends.VIDEO_REGION_SPREAD_SQL),
+    (jobs.dashboard_cube, summaries.DASHBOARD_CUBE_SQL),
+    (jobs.region_lead_lag, associations.REGION_LEAD_LAG_SQL),
+    (jobs.append_with_key_check, keyed_loads.APPEND_WITH_KEY_CHECK_SQL),
+    (jobs.declared_table_load, keyed_loads.DECLARED_TABLE_LOAD_SQL),
 ]
 
 

@@ -106,6 +106,16 @@ def test_page_stream_stopped_between_two_pages_of_a_run(spark, tmp_path):
     assert values(found, "run_id", "video_ids") == [(1, ["a", "b"])]
 
 
+def test_page_stream_lands_the_run_fetched_last(spark, tmp_path):
+    source, target, checkpoint = (str(tmp_path / x) for x in ("in", "out", "ckpt"))
+    runs = [page(i, json.dumps({"items": [{"id": v}]}), run=i, at=at) for i, v, at in ((1, "a", 5), (2, "b", 9), (3, "c", 7))]
+    for batch in (runs[:2], runs[2:]):
+        spark.createDataFrame(batch, landing.CHART_PAGE_TABLE).write.parquet(f"{source}/{len(batch)}")
+        landing.stream_page_ingest(spark, f"{source}/*", target, checkpoint)
+        landed = storage.read_documents(spark, f"{target}/raw", "2024-03-01")
+        assert values(landed.select("country_code", "videos.video_id"), "country_code", "video_id") == [("DE", ["b"])]
+
+
 def test_emptying_a_slice_leaves_the_others(spark, tmp_path):
     path = str(tmp_path / "facts")
     rows = [{"country_code": c, "extract_date": d, "video_id": "a"} for c in ("DE", "FR") for d in (DAY, None)]

@@ -64,9 +64,16 @@ def test_landed_documents_round_trip_and_rewrite(spark):
     storage.write_documents(docs, root)
     back = storage.read_documents(spark, root).select("country_code", "extract_date", "videos")
     _same_bag(back, docs)
-    # one file per document directory
+    # one file per document, and nothing else
     files = [f for _, _, fs in os.walk(root) for f in fs if f.endswith(".json")]
     assert len(files) == docs.count()
+    assert os.listdir(os.path.dirname(root)) == ["raw"]
+    assert storage.read_documents(spark, root, "1900-01-01").isEmpty()
+    # null fields are written out, on one line
+    full = docs.where(F.size("videos") > 0).first()
+    with open(os.path.join(root, full["extract_date"], f"{full['country_code']}.json"), encoding="utf-8") as file:
+        text = file.read()
+    assert "null" in text and "\n" not in text.rstrip("\n")
     # rewriting one document replaces only that one
     first = docs.first()
     emptied = docs.where((F.col("country_code") == first["country_code"])
@@ -76,13 +83,6 @@ def test_landed_documents_round_trip_and_rewrite(spark):
     again = storage.read_documents(spark, root)
     assert again.count() == docs.count()
     assert again.where(F.size("videos") == 0).count() == 1
-    # null fields are written out
-    text = open(os.path.join(root, [d for d in os.listdir(root) if d.startswith("day=")][0], os.listdir(
-        os.path.join(root, [d for d in os.listdir(root) if d.startswith("day=")][0]))[0], [
-        f for f in os.listdir(os.path.join(root, [d for d in os.listdir(root) if d.startswith("day=")][0], os.listdir(
-            os.path.join(root, [d for d in os.listdir(root) if d.startswith("day=")][0]))[0])) if f.endswith(".json")][0])
-    ).read()
-    assert "null" in text and "\n" not in text.rstrip("\n")
 
 
 def _landing(spark, rows_by_file):

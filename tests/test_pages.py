@@ -109,9 +109,9 @@ def test_fetch_health_matches_sql(spark, scale):
 
 
 def test_long_chain_is_followed_to_its_end(spark):
-    # Made-up run of 40 pages, each naming the next, plus a second short run.
-    n = 40
-    rows = [(100 + i, 9, "US", i, None if i == 0 else f"k{i}", i, 200,
+    # Made-up run of 1,000 pages, each naming the next, plus a second short run.
+    n = 1000
+    rows = [(1000 + i, 9, "US", i, None if i == 0 else f"k{i}", i, 200,
              _body([f"v{i}"], f"k{i + 1}" if i + 1 < n else None)) for i in range(n)]
     rows.append((500, 10, "DE", 0, None, 0, 200, _body(["w"])))
     replay = ChartReplay(_pages(spark, rows))

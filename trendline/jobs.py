@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendline.operators import approx, channels, coverage, models, quality, summaries, transform, trends
-from trendline.plans import daily, extract
+from trendline.operators import approx, associations, channels, coverage, models, quality, summaries, transform, trends
+from trendline.plans import daily, extract, keyed_loads
 from trendline.sources import snapshots as sn
 from trendline.sources import storage, tables
 from trendline.sources.pages import page_status
@@ -265,6 +265,21 @@ def channel_rank_history(spark: SparkSession, root: str) -> DataFrame:
     return trends.channel_rank_history(tables.trend_facts(spark, root))
 
 
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Every subtotal by region, category and month."""
+    return summaries.dashboard_cube(tables.trend_facts(spark, root))
+
+
+def region_lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Which regions chart shared videos before which others."""
+    return associations.region_lead_lag(tables.trend_facts(spark, root))
+
+
+def tag_associations(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that videos use together, with their lift over chance."""
+    return associations.tag_associations(tables.trend_facts(spark, root))
+
+
 # Sinks and daily jobs -----------------------------------------------------------------
 
 
@@ -315,6 +330,21 @@ def daily_run(spark: SparkSession, root: str, run_date: str | None = None) -> Da
                            storage.read_facts(spark, targets.facts), run_date, targets)
 
 
+def append_with_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Add the landed rows whose key the fact table lacks; verdict on every landed row.
+
+    The given table stays as it is: the added rows go to a folder of their own.
+    """
+    work = tables.new_work_dir(spark, "append_with_key_check")
+    batch = transform.flatten_trends(sn.chosen_versions(tables.snapshots(spark, root), usable_only=True))
+    return keyed_loads.append_with_key_check(batch, tables.trend_facts(spark, root), f"{work}/facts", work)
+
+
+def declared_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """The declared video table: each video once, in its newest known state."""
+    return keyed_loads.load_declared_table(tables.trend_facts(spark, root), f"{tables.new_work_dir(spark, 'declared')}/table")
+
+
 # Streams --------------------------------------------------------------------------------
 
 
@@ -475,14 +505,14 @@ def snapshot_scan(spark: SparkSession, root: str, day: str | None = None) -> Dat
     """Land the latest version of every document, then scan one day of the raw zone back.
 
     The scan uses the explicit document schema and lists only that day's
-    directories (default: the latest chart day).
+    folder (default: the latest chart day).
     """
     snaps = tables.snapshots(spark, root)
     day = day or latest_chart_day(snaps) or "1970-01-01"
     raw = f"{tables.new_work_dir(spark, 'snapshot_scan')}/raw"
     latest = sn.chosen_versions(snaps, usable_only=False)
     storage.write_documents(latest.select("country_code", "extract_date", "videos"), raw)
-    return storage.read_documents(spark, raw, day).select("country_code", "extract_date", "videos")
+    return storage.read_documents(spark, raw, day)
 
 
 def fact_append(spark: SparkSession, root: str) -> DataFrame:

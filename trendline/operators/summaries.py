@@ -241,6 +241,23 @@ def _sql_measures() -> str:
             f"cast(coalesce(sum(likes), 0) as bigint) as total_likes, {MEAN_2DP_SQL.format(c='likes')} as likes_on_average")
 
 
+def dashboard_cube(facts: DataFrame) -> DataFrame:
+    """Appearances, videos, channels, views and likes by region, category and month, with every subtotal.
+
+    ``grouped_by`` names the dimensions kept.  Rows are summed per video and
+    channel first, so that repeats do not go through all eight groupings.
+    """
+    dims = ["country_code", "category_id", "month"]
+    rows = facts.groupBy("country_code", "category_id", F.trunc("extract_date", "month").alias("month"), "video_id",
+                         "channel_id").agg(F.count(F.lit(1)).alias("n"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+    kept = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in dims])
+    return rows.cube(*dims).agg(
+        kept.alias("grouped_by"), F.sum("n").alias("appearances"), F.count_distinct("video_id").alias("videos"),
+        F.count_distinct("channel_id").alias("channels"), F.coalesce(F.sum("views"), F.lit(0)).alias("total_views"),
+        F.coalesce(F.sum("likes"), F.lit(0)).alias("total_likes"),
+    ).select("grouped_by", *dims, "appearances", "videos", "channels", "total_views", "total_likes")
+
+
 CHANNEL_STATS_SQL = f"""
 select channel_name, {_sql_measures()}, count(channel_name) as total_videos_in_trends
 from trend_facts group by channel_name
@@ -339,3 +356,10 @@ select extract_date, country_code, sum(copies) as rows, count(distinct video_id)
 from (select *, count(*) as copies from trend_facts group by all)
 group by extract_date, country_code
 """
+
+DASHBOARD_CUBE_SQL = """select concat_ws(',', case when grouping(country_code) = 0 then 'country_code' end,
+    case when grouping(category_id) = 0 then 'category_id' end, case when grouping(month) = 0 then 'month' end) as grouped_by,
+  country_code, category_id, month, count(*) as appearances, count(distinct video_id) as videos,
+  count(distinct channel_id) as channels, cast(coalesce(sum(views), 0) as bigint) as total_views,
+  cast(coalesce(sum(likes), 0) as bigint) as total_likes
+from (select *, cast(date_trunc('month', extract_date) as date) as month from trend_facts) group by cube (country_code, category_id, month)"""

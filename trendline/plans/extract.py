@@ -24,8 +24,8 @@ def _no_ids():
 class ChartReplay:
     """Page status, chains and run outcomes of one set of fetched pages.
 
-    The chain is computed once per replay (it runs one Spark job per chain
-    link) and reused by every product built from it.
+    The chain is computed once per replay, as it takes several Spark jobs, and
+    reused by every product built from it.
     """
 
     def __init__(self, pages: DataFrame):
@@ -93,12 +93,11 @@ def latest_run_per_region_day(status: DataFrame) -> DataFrame:
         F.count_distinct("run_id").alias("n_runs"))
 
 
-def chosen_runs_for_day(replay: ChartReplay, run_date: str) -> DataFrame:
-    """For one day: the run per region whose first page was fetched last (ties larger run id)."""
-    day = replay.status.where((F.col("extract_date") == F.lit(run_date).cast("date")) & (F.col("region") != ""))
-    per_run = day.groupBy("run_id", "region").agg(
+def standing_runs(status: DataFrame) -> DataFrame:
+    """Per region and day the run whose document stands: first page fetched last, ties larger run id."""
+    per_run = status.where(F.col("region") != "").groupBy("run_id", "region", "extract_date").agg(
         F.max(F.when(F.col("page_no") == 0, F.col("fetched_at"))).alias("p0"))
-    return per_run.groupBy(F.col("region").alias("country_code")).agg(
+    return per_run.groupBy(F.col("region").alias("country_code"), "extract_date").agg(
         F.max_by("run_id", F.struct(F.col("p0").isNotNull(), F.col("p0"), F.col("run_id"))).alias("run_id"))
 
 
@@ -108,7 +107,7 @@ def extract_day(replay: ChartReplay, regions: DataFrame, run_date: str) -> DataF
     Columns: country_code, extract_date, run_id, n_videos, status.
     """
     wanted = fetchable_regions(regions).select("country_code").distinct()
-    chosen = chosen_runs_for_day(replay, run_date)
+    chosen = standing_runs(replay.status.where(F.col("extract_date") == F.lit(run_date).cast("date"))).drop("extract_date")
     snaps = replay.snapshots().select("run_id", "n_videos")
     outcome = replay.outcomes.select("run_id", "outcome")
     j = wanted.join(chosen, "country_code", "left").join(snaps, "run_id", "left").join(outcome, "run_id", "left")

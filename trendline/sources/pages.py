@@ -7,12 +7,12 @@ token of the next page.  The recorded pages are replayed as a Spark job:
    the body is a JSON object, the item ids and the next token);
 2. among pages that answer the same request (same run and token, or two first
    pages) the earliest fetch wins;
-3. chains are followed one link per round with an equi-join of the current
-   frontier (one page per live run) against the request table.  The request
-   table is checkpointed once; the number of rounds is the longest chain.
+3. chains are followed over narrow links from page to page.  Each round joins
+   the links with themselves, so they span twice as many pages, and the pages
+   found so far with the links: the rounds grow with the logarithm of the
+   longest chain.
 
-No run is ever collected into one task, so a run with a huge chain costs
-rounds, not memory.
+No run is ever collected into one task.
 """
 
 from __future__ import annotations
@@ -106,28 +106,28 @@ def chain_pages(status: DataFrame) -> DataFrame:
     has_next, failure.  A chain stops after a failed page, after a page with
     no next token, or when no page answers the requested token.
     """
-    requests = _checkpoint(_requests(status).repartition("run_id", "token"))
+    requests = _checkpoint(_requests(status))
+    asks = F.when(F.col("page.failure").isNull() & F.col("page.has_next"), F.col("page.next_token"))
+    nodes = requests.select("run_id", "is_first", "token", F.col("page.page_id").alias("page_id"), asks.alias("asks"))
+    answers = nodes.where(~F.col("is_first")).select("run_id", F.col("token").alias("asks"), F.col("page_id").alias("to"))
+    links = _checkpoint(nodes.join(answers, ["run_id", "asks"]).select("run_id", "page_id", "to"))
     # Distinct answered requests per run bound any chain; a longer walk would revisit a page.
     bound = requests.groupBy("run_id").agg(F.count(F.lit(1)).alias("bound"))
-    later = requests.where(~F.col("is_first")).select("run_id", "token", "page")
-    frontier = _checkpoint(
-        requests.where(F.col("is_first")).join(bound, "run_id")
-        .select("run_id", F.lit(0).alias("seq"), "bound", "page"))
-    levels = [frontier]
+    places = _checkpoint(nodes.where("is_first").join(bound, "run_id").select("run_id", "page_id", F.lit(0).alias("seq"), "bound"))
+    span = 1
     while True:
-        ask = (frontier.where(F.col("page.failure").isNull() & F.col("page.has_next"))
-               .select("run_id", (F.col("seq") + 1).alias("seq"), "bound",
-                       F.col("page.next_token").alias("token")))
-        step = (ask.join(later, ["run_id", "token"]).where(F.col("seq") < F.col("bound"))
-                .select("run_id", "seq", "bound", "page"))
-        frontier = _checkpoint(step)
-        if frontier.isEmpty():
+        ahead = (places.join(links, ["run_id", "page_id"]).where(F.col("seq") + span < F.col("bound"))
+                 .select("run_id", F.col("to").alias("page_id"), (F.col("seq") + span).alias("seq"), "bound"))
+        ahead = _checkpoint(ahead)
+        if ahead.isEmpty():
             break
-        levels.append(frontier)
-    chain = levels[0]
-    for level in levels[1:]:
-        chain = chain.unionByName(level)
-    return chain.select("run_id", F.col("seq").cast("int").alias("seq"), "page.*")
+        places = places.unionByName(ahead)
+        onward = links.select("run_id", F.col("page_id").alias("to"), F.col("to").alias("end"))
+        links = _checkpoint(links.join(onward, ["run_id", "to"]).select("run_id", "page_id", F.col("end").alias("to")))
+        span *= 2
+    pages = requests.select("run_id", F.col("page.page_id").alias("page_id"), "page")
+    return (places.join(pages, ["run_id", "page_id"])
+            .select("run_id", F.col("seq").cast("int").alias("seq"), "page.*"))
 
 
 def run_outcomes(status: DataFrame, chain: DataFrame) -> DataFrame:

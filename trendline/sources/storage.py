@@ -2,11 +2,10 @@
 
 Layouts:
 
-* **Raw zone** - one single-line JSON document per chart day and region.
-  Spark names its files itself, so a document ``<date>/<region>.json`` is
-  stored as ``day=<date>/region=<region>/part-*.json``, exactly one file per
-  directory.  Writes use dynamic partition overwrite: writing a document
-  replaces only that day and region.  Null fields are written out.
+* **Raw zone** - one single-line JSON document per chart day and region, named
+  ``<date>/<region>.json``.  Spark writes all documents to a staging folder,
+  from which each is renamed into place, replacing an earlier one of its name
+  in one step.  Null fields are written out.
 * **Fact table** - Parquet partitioned by ``extract_date`` then
   ``country_code``.  Appends add files; a slice load replaces only the
   partitions it contains (dynamic overwrite), so untouched slices are never
@@ -19,6 +18,9 @@ credentials.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,40 +35,46 @@ RAW_PARTITIONS = ["day", "region"]
 
 
 def write_documents(docs: DataFrame, root: str) -> None:
-    """Land documents (country_code, extract_date text, videos) under ``root``.
+    """Land documents (country_code, extract_date text, videos) as ``<root>/<extract_date>/<country_code>.json``.
 
-    Each (day, region) directory receives exactly one file; an earlier
-    document of the same day and region is replaced, others are left alone.
+    ``docs`` holds each day and region once; documents of other names stay as
+    they are.  Characters that file names cannot hold are written as %XX.
     """
+    staging = f"{root.rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
     out = docs.select(F.col("extract_date").alias("day"), F.col("country_code").alias("region"),
                       "country_code", "extract_date", "videos")
-    (out.repartition(*RAW_PARTITIONS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
-     .partitionBy(*RAW_PARTITIONS).json(root))
-
-
-def raw_schema() -> T.StructType:
-    """Schema of landed documents with their day and region directory columns."""
-    return T.StructType(list(SNAPSHOT_DOCUMENT.fields) + [
-        T.StructField("day", T.StringType()), T.StructField("region", T.StringType())])
+    (out.repartition(*RAW_PARTITIONS).write.option("ignoreNullFields", "false")
+     .partitionBy(*RAW_PARTITIONS).json(staging))
+    _move_documents(docs.sparkSession, staging, root.rstrip("/"))
+
+
+def _move_documents(spark: SparkSession, staging: str, root: str) -> None:
+    """Rename ``day=<day>/region=<region>/part-*`` of ``staging`` to ``<root>/<day>/<region>.json`` and drop ``staging``."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    source = hadoop.Path(staging)
+    files = source.getFileSystem(conf)
+    context = hadoop.FileContext.getFileContext(files.getUri(), conf)
+    rename = getattr(hadoop, "Options$Rename")
+    replacing = spark.sparkContext._gateway.new_array(rename, 1)
+    replacing[0] = rename.OVERWRITE
+    parts = [str(f.getPath()) for f in files.globStatus(hadoop.Path(f"{staging}/day=*/region=*/part-*")) or []]
+    names = [[folder.split("=", 1)[1] for folder in part.split("/")[-3:-1]] for part in parts]
+    for day in {day for day, _ in names}:
+        files.mkdirs(hadoop.Path(f"{root}/{day}"))
+    for part, (day, region) in zip(parts, names, strict=True):
+        context.rename(hadoop.Path(part), hadoop.Path(f"{root}/{day}/{region}.json"), replacing)
+    files.delete(source, True)
 
 
 def read_documents(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Landed documents with an explicit schema (never inferred).
-
-    With ``day`` only that day's files are read (partition pruning);
-    a day with no documents gives an empty, fully typed frame.
-    """
-    df = spark.read.schema(raw_schema()).option("basePath", root).json(root)
-    if day is not None:
-        df = df.where(F.col("day") == day)
-    return df.select("country_code", "extract_date", "videos", "day", "region")
-
-
-def read_bare_documents(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """Documents stored as ``<root>/<day>/<region>.json`` by other writers."""
-    return (spark.read.schema(SNAPSHOT_DOCUMENT).option("recursiveFileLookup", "true")
-            .json(f"{root.rstrip('/')}/{day}"))
+    """Landed documents, or those of one ``day``, whose folder alone is then listed; none if nothing has landed."""
+    folder = root.rstrip("/") if day is None else f"{root.rstrip('/')}/{day}"
+    try:
+        return spark.read.schema(SNAPSHOT_DOCUMENT).option("recursiveFileLookup", "true").json(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SNAPSHOT_DOCUMENT)
 
 
 # Fact table ---------------------------------------------------------------------------

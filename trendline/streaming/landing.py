@@ -32,6 +32,7 @@ from trendline.functions.measures import rounded_quotient
 from trendline.operators.transform import fact_columns
 from trendline.schemas import FACT_COLUMNS, FACT_TABLE, SNAPSHOT_TABLE
 from trendline.sources import storage
+from trendline.sources.pages import page_status
 from trendline.sources.snapshots import elements, n_elements, slice_date
 
 CHART_PAGE_TABLE = T.StructType([
@@ -268,7 +269,7 @@ class PageIngest:
 
     def emit(self, spark: SparkSession, runs: DataFrame, days: list) -> None:
         """Emit those of ``runs`` that have ended; their pages lie on ``days``."""
-        from trendline.plans.extract import ChartReplay, day_documents
+        from trendline.plans.extract import ChartReplay, day_documents, standing_runs
         pages = self.open_pages(spark).where(F.col("extract_date").isin(days)).join(runs, "run_id", "left_semi")
         replay = ChartReplay(pages)
         ended = replay.outcomes.where(
@@ -282,7 +283,13 @@ class PageIngest:
         report = snaps.join(replay.outcomes.select("run_id", "outcome"), "run_id").select(
             "run_id", "country_code", "extract_date",
             F.when(F.col("outcome") == "ok", F.lit("ok")).otherwise(F.lit("failed")).alias("status"))
-        docs = day_documents(replay, report)
+        # Of all ended runs of a region and day, one document stands.
+        ended = snaps.select("run_id")
+        if _exists(spark, self.emitted_path):
+            ended = ended.unionByName(spark.read.parquet(self.emitted_path).select("run_id"))
+        stored = spark.read.schema(CHART_PAGE_TABLE).parquet(self.pages_path).where(F.col("extract_date").isin(days))
+        standing = standing_runs(page_status(stored.join(ended, "run_id", "left_semi")))
+        docs = day_documents(replay, report.join(standing.select("run_id"), "run_id", "left_semi"))
         storage.write_documents(docs.select("country_code", "extract_date", "videos"), self.raw_path)
         snaps.write.mode("append").parquet(self.emitted_path)
 
