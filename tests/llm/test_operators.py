@@ -140,6 +140,29 @@ def test_licenses_in_other_clothes(spark):
     assert sorted((r.doc_id, r.line, r.license) for r in found) == [(0, 0, "MIT"), (2, 2, "MIT")]
 
 
+def test_full_licenses_and_notices_under_any_copyright_line(spark):
+    full = dict(reversed(licenses.KNOWN))
+    bsd = full["BSD-3-Clause"].replace("the copyright holder nor", "Acme Inc. nor").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    # The holders are made up for the test.
+    cases = [(f"{line}\n\n{full['MIT']}", [(0, "MIT")]) for line in (
+        "Copyright (c) Acme Corporation.", "Copyright Jane Doe 2020", "© 2020 Jane Doe", "(c) Jane Doe", "Copyright 2020 Acme. All rights reserved.")]
+    cases += [(text, [(0, name)]) for name, text in licenses.KNOWN]
+    cases += [(" ".join(full[name].split()), [(0, name)]) for name in ("MPL-2.0", "CC-BY-4.0", "BSD-2-Clause")]
+    cases += [
+        (f"BSD 3-Clause License\nCopyright (c) 2020, Acme Inc.\nAll rights reserved.\n\n{bsd}", [(0, "BSD-3-Clause")]),
+        (full["Apache-2.0"].partition("APPENDIX")[0], [(0, "Apache-2.0")]),
+        ("Copyright 2024 Acme. All rights reserved.", [(0, "all-rights-reserved")]),
+        ("Some text\n© Acme. Licensed under the MIT License. All rights reserved.", [(2, "MIT"), (3, "all-rights-reserved")]),
+        ("Some text\nThis project is distributed under the terms of the GNU GPL.\nSPDX-License-Identifier: GPL-2.0-or-later",
+         [(3, "GPL-2.0-or-later")]),
+        ("Text\nThis work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", [(2, "CC-BY-NC-4.0")]),
+        ("Copyright notice, no licence", [])]
+    found = {}
+    for r in licenses.find_licenses(documents(spark, [text for text, _ in cases])).collect():
+        found.setdefault(r.doc_id, []).append((r.line, r.license))
+    assert [sorted(found.get(i, [])) for i in range(len(cases))] == [want for _, want in cases]
+
+
 def test_urls_against_rules(spark):
     rules = [("net", "/", "block"), ("b.net", "/en/", "allow"), ("com", "/d", "block"), ("a.b.net", "/en/x", "block")]
     urls = [f"{s}{h}{p}{q}" for s in ("http://", "x") for h in ("NET", "b.net", "A.b.net", "xb.net", "c.com", "")
