@@ -241,6 +241,18 @@ def test_inclusion_scores_make_sums_unbiased():
     assert abs(total - 1) < 0.02 and all(len(found) == 2 for found in drawn)
 
 
+def test_stages_keep_null_and_repeated_ids_apart(spark):
+    ids = [None, None, 1, 1, 1, 2, 2, 3, None, None]
+    texts = [made_up(i) for i in (0, 1, 2, 2, 2, 3, 4, 1)] + [None, None]
+    docs = spark.createDataFrame([(i, t, "aa", "x", None) for i, t in zip(ids, texts, strict=True)], DOCS)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.distinct(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(None, texts[0]), (3, texts[1]), (1, texts[2]), (2, texts[5]), (2, texts[6]), (None, None)], key=str)
+    rows = docs.where("text is not null")
+    same = [(r.doc_id, r.text) for r in corpus_pipeline.balanced(spark, rows, "").collect()]
+    assert sorted(same, key=str) == sorted(zip(ids[:8], texts[:8], strict=True), key=str)
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
 def test_pipeline(spark, tmp_path):
     texts = [made_up(i) for i in range(60)] + [made_up(3), "!?"]

@@ -50,8 +50,8 @@ def shared_targets(sizes: list[int], weights: list[float], limit: float = 3.0) -
 
 
 def mix(docs: DataFrame, weight: Callable[[int], float], limit: float = 3.0, seed: int = 0, id_col: str = "doc_id",
-        text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``size`` in words, ``source_size``, ``target`` and ``copies``.
+        text_col: str = "text", source_col: str = "source", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``size`` in words, ``source_size``, ``target``, ``copies`` and the columns ``keep``.
 
     ``weight(i)`` is the weight of the i-th source by code point, null last.
     One size per source reaches the driver.  A document is taken at most
@@ -60,7 +60,7 @@ def mix(docs: DataFrame, weight: Callable[[int], float], limit: float = 3.0, see
     each for themselves.  The same seed gives the same mix.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                       n_words(F.col(text_col)).alias("size"))
+                       n_words(F.col(text_col)).alias("size"), *keep)
     ranked = numbered(rows, "source", [F.col("size"), F.xxhash64("doc_id"), F.col("doc_id")], "place")
     found = ranked.groupBy("source").agg(F.sum("size").alias("size")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -80,4 +80,4 @@ def mix(docs: DataFrame, weight: Callable[[int], float], limit: float = 3.0, see
 
     copies = crossed(F.col("place")) - crossed(F.col("place") - 1)
     return (ranked.alias("r").join(F.broadcast(plan.alias("p")), F.col("r.source").eqNullSafe(F.col("p.source")))
-            .select("doc_id", "r.source", "size", "source_size", "target", copies.cast("int").alias("copies")))
+            .select("doc_id", "r.source", "size", "source_size", "target", copies.cast("int").alias("copies"), *keep))
