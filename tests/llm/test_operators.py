@@ -132,6 +132,15 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert alone.near_next == 1.0 and alone.fingerprint
 
 
+def test_every_word_counts_without_common_words(spark):
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(words)] + [" ".join([*words[:i], "changed", *words[i + 1:]]) for i in range(40)]
+    texts += [t.replace("w20 ", "w20 the ") for t in texts if "w20 " in t]
+    found = [r[0] for r in documents(spark, texts).orderBy("doc_id").select(fingerprints.signatures(F.col("text"))).collect()]
+    assert len({tuple(f) for f in found}) == len(texts)
+    assert all(len(set(f) & set(found[0])) > len(found[0]) / 2 for f in found[:41])
+
+
 def test_licenses_in_other_clothes(spark):
     mit = dict(licenses.KNOWN[:1])["MIT"]
     texts = [f"Copyright (c) 2020 Some Body\n\n{mit.replace(chr(10), ' ').upper()}", f"{mit} And more.",

@@ -2,8 +2,10 @@
 
 Common words anchor signatures: an anchor and the next content words after it.
 They sit all over running text but rarely in menus and boilerplate, so their
-set identifies a text and changes little with small edits.  Everything here is
-a plain column expression.
+set identifies a text and changes little with small edits.  Where they are
+missing, as in menus, code and other languages, content words chosen by their
+hash take their place, so that no part of a text goes unseen.  Everything here
+is a plain column expression.
 """
 
 from __future__ import annotations
@@ -26,16 +28,28 @@ ANCHORS = (
 def signatures(text: Column, chain: int = 3) -> Column:
     """Sorted distinct 32-bit signatures: each anchor with the next ``chain`` content words.
 
-    The start of a text is an anchor too, so that every text with a letter or
-    digit has a signature.  Letters are compared in lower case; other
+    The start of a text is an anchor too.  Among the content words between two
+    anchors, the one with the smallest hash of every ``chain`` in a row is an
+    anchor, so that signatures cover the whole text.  Letters are compared in lower case; other
     characters separate words.  Null and texts without words have none.
     """
     words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
     # Anchors are glued to the word before them: the array holds content words, some with anchors behind.
     glued = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), f" ({'|'.join(ANCHORS)})(?= )", "|$1")
 
+    def chosen(w: Column, i: Column) -> Column:
+        return F.array_min(F.array(*(F.struct(F.xxhash64(F.get(w, i + n)).alias("hash"), (i + n).alias("i"))
+                                     for n in range(chain))))["i"]
+
+    def filled(w: Column, common: Column) -> Column:
+        gaps = F.zip_with(common, F.concat(F.slice(common, 2, F.size(w)), F.array(F.size(w))), lambda i, after: F.when(
+            after - i > chain, F.transform(F.sequence(i + 1, after - chain), lambda j: chosen(w, j)))
+            .otherwise(F.expr("array()").cast("array<int>")))
+        return F.array_distinct(F.concat(common, F.flatten(gaps)))
+
     def chained(w: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size(w) - 1), lambda i: (i == 0) | F.contains(F.get(w, i), F.lit("|")))
+        common = F.filter(F.sequence(F.lit(0), F.size(w) - 1), lambda i: (i == 0) | F.contains(F.get(w, i), F.lit("|")))
+        starts = F.get(F.transform(F.array(common), lambda c: filled(w, c)), F.lit(0))
         return F.array_sort(F.array_distinct(F.transform(starts, lambda i: F.pmod(F.xxhash64(
             F.substring_index(F.get(w, i), "|", -1),
             *(F.substring_index(F.get(w, i + n), "|", 1) for n in range(1, chain + 1))), F.lit(1 << 32)))))
