@@ -132,6 +132,14 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert alone.near_next == 1.0 and alone.fingerprint
 
 
+def test_fingerprints_of_null_ids(spark):
+    rows = [(None, "aaaa bbbb"), (1, "cccc dddd"), (2, "eeee ffff"), (None, "gggg")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    edited = {(None, "aaaa eeee"), (1, "cccc aaaa"), (2, "eeee cccc"), (None, "ggee")}
+    found = [(r.doc_id, r.edited_sha256) for r in fingerprints.compare_with_edits(docs).collect()]
+    assert len(found) == 4 and set(found) == {(i, hashlib.sha256(e.encode()).hexdigest()) for i, e in edited}
+
+
 def test_every_word_counts_without_common_words(spark):
     words = [f"w{i}" for i in range(40)]
     texts = [" ".join(words)] + [" ".join([*words[:i], "changed", *words[i + 1:]]) for i in range(40)]

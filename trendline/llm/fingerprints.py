@@ -81,8 +81,8 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     The next text is that of the next smaller id, the largest after the
     smallest.  The edited text has its second half replaced by as many
-    characters from the start of the next text, or all of it.  Null reads as
-    empty.  Of rows that share an id, which should not occur, the smallest
+    characters from the start of the next text, or all of it.  A null text reads
+    as empty; a null id counts as one id, smaller than all others.  Of rows that share an id, which should not occur, the smallest
     text is the next of others, and each row is compared.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -92,15 +92,15 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     wanted = placed.select(F.col("doc_id").alias("before"), "half", (F.col("place") % max(1, last) + 1).alias("place"))
     wanted = placed.select("doc_id", "place").join(wanted, "place").drop("place")
     signed = rows.withColumn("signs", signatures(F.col("text")))
-    following = (signed.join(wanted, "doc_id")
+    following = (signed.join(wanted.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")))
                  .select(F.col("before").alias("doc_id"), F.struct(F.left("text", F.col("half").cast("int")).alias("head"),
                                                                    F.col("signs")).alias("next"))
-                 .groupBy("doc_id").agg(F.min("next").alias("next")))
+                 .groupBy("doc_id").agg(F.min("next").alias("next")).withColumnRenamed("doc_id", "id"))
     n = F.length("text").cast("long")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.left("text", (n - half).cast("int")), F.left("next.head", half))
-    pairs = signed.join(following, "doc_id").select("doc_id", n.alias("n_chars"), "signs", edited.alias("edited"),
-                                                    F.col("next.signs").alias("next_signs"))
+    pairs = (signed.join(following, F.col("doc_id").eqNullSafe(F.col("id")))
+             .select("doc_id", n.alias("n_chars"), "signs", edited.alias("edited"), F.col("next.signs").alias("next_signs")))
     pairs = pairs.withColumn("edited_signs", signatures(F.col("edited")))
     return pairs.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("signs")).alias("fingerprint"),
