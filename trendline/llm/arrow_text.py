@@ -33,15 +33,42 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
 
-def slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of rows [i, j) holding about SLICE_BYTES each."""
+def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Runs of rows [i, j) holding about ``size`` bytes each."""
     i, n = 0, len(offsets) - 1
     while i < n:
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, side="right")) - 1)
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, side="right")) - 1)
         yield i, min(j, n)
         i = min(j, n)
 
 
+def word_spans(offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and each row's first word (one entry more than rows).
+
+    ``inside`` tells which bytes belong to words; no word goes on into the next row.
+    """
+    at = offsets - offsets[0]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    edge = at[:-1][at[:-1] < at[1:]]
+    begins[edge] = inside[edge]
+    ends[edge[1:] - 1] = inside[edge[1:] - 1]
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, at)
+
+
+def span_hashes(data: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """64-bit hash of the words of ``data`` that begin at ``starts``; ``inside`` tells which bytes belong to words."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    power = np.cumprod(np.full(len(data), _BASE, np.uint64))
+    back = np.cumprod(np.full(len(data), pow(_BASE, -1, 1 << 64), np.uint64))
+    values = _LETTER[data] * power
+    values[~inside] = 0
+    return mix(np.add.reduceat(values, starts) * back[starts])
+
+
 def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word, A-Z read as a-z, and each row's first word (one entry more than rows)."""
     at = offsets - offsets[0]
@@ -55,11 +82,7 @@ def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.n
     first = np.searchsorted(starts, at)
     if not len(starts):
         return np.zeros(0, np.uint64), first
-    power = np.cumprod(np.full(len(data), _BASE, np.uint64))
-    back = np.cumprod(np.full(len(data), pow(_BASE, -1, 1 << 64), np.uint64))
-    values = _LETTER[_LOWER[data]] * power
-    values[~inside] = 0
-    return mix(np.add.reduceat(values, starts) * back[starts]), first
+    return span_hashes(_LOWER[data], inside, starts), first
 
 
 def runs(words: np.ndarray, k: int) -> np.ndarray:

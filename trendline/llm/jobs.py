@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of corpus tables: (spark, tables_folder) -> DataFrame.
 
-The tables are ``documents``, ``labels``, ``pages`` and ``embeddings``, each
-``<name>.parquet``.  The modules beside this one hold the operators; these jobs
+The tables are ``documents``, ``labels``, ``pages``, ``embeddings`` and
+``benchmark``, each ``<name>.parquet``.  The modules beside this one hold the operators; these jobs
 apply them to whole tables.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendline.llm import (
-    fingerprints, language, licenses, mixing, ngram_join, quality, segmentation, token_files, url_filter, vector_search,
+    byte_bpe, collocations, fingerprints, importance, language, licenses, mixing, ngram_join, quality, segmentation,
+    token_files, url_filter, vector_search,
 )
 from trendline.sources.tables import new_work_dir, read_table
 
@@ -93,6 +94,33 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vector_search.top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
+def importance_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """The twentieth of the longer documents that comes nearest to the benchmark's texts, drawn and ranked."""
+    return importance.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+#: How texts are split before bytes are merged.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's byte-level tokens and of what they decode to.
+
+    ``n_inside`` counts the tokens that begin in the same character as the one before.
+    """
+    ranks, docs = _tokenizer("byte_bpe_multi_50k.tiktoken"), read_table(spark, root, "documents")
+    found = docs.select("doc_id", byte_bpe.encoded(F.col("text"), ranks, SPLIT_PATTERN).alias("tokens")).select("doc_id", "tokens.*")
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(byte_bpe.little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        (F.size("starts") - F.size(F.array_distinct("starts"))).cast("long").alias("n_inside"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return collocations.strongest_phrases(read_table(spark, root, "documents"))
+
+
 def _tokenizer(name: str) -> str:
     """File of a public tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
