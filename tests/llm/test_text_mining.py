@@ -87,13 +87,13 @@ def test_byte_tokens_equal_another_encoder(spark):
         ranks = {base64.b64decode(t): int(n) for t, n in map(bytes.split, lines)}
     other = tiktoken.Encoding("other", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = ODD_TEXTS + ["ababababa erere eseses", " two  spaces\n \n  x \t y ", "I'LL we'll 12ab <|endoftext|>", " a  b\x1c c \x85 d", "日本語 " * 50]
-    docs = table(spark, texts).select("doc_id", "text", byte_bpe.encoded(F.col("text"), file, SPLIT_PATTERN).alias("t"))
-    found = docs.select("*", byte_bpe.decoded(F.col("t.ids"), file).alias("back"), byte_bpe.little_endian(F.col("t.ids")).alias("raw")).collect()
+    docs = table(spark, texts).select("doc_id", "text", byte_bpe.encoded(F.col("text"), file, SPLIT_PATTERN).alias("ids"))
+    found = docs.select("*", byte_bpe.decoded(F.col("ids"), file).alias("back"), byte_bpe.little_endian(F.col("ids")).alias("raw"),
+                        byte_bpe.token_starts(F.col("text"), F.col("ids"), file).alias("starts")).collect()
     for r in found:
         text = r.text or ""
-        assert r.t.ids == other.encode_ordinary(text) and bytes(r.back).decode() == text and len(r.raw) == 4 * len(r.t.ids)
-        if r.t.ids:
-            assert r.t.starts == other.decode_with_offsets(r.t.ids)[1]
+        assert r.ids == other.encode_ordinary(text) and bytes(r.back).decode() == text and len(r.raw) == 4 * len(r.ids)
+        assert r.starts == (other.decode_with_offsets(r.ids)[1] if r.ids else [])
     part = spark.createDataFrame([([i],) for i in other.encode_ordinary("한")] + [(None,), ([],)], "ids array<int>")
     assert b"".join(bytes(r[0]) for r in part.select(byte_bpe.decoded(F.col("ids"), file)).collect() if r[0] is not None) == "한".encode()
 

@@ -11,25 +11,27 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from trendline.llm.arrow_text import lists, utf8
 
 #: Characters of words whose tokens a task keeps at hand.
-KNOWN_CHARS = 8_000_000
-#: A longer word is merged anew each time.
-_LONG = 64
+KNOWN_CHARS = 4_000_000
 #: Where the text must be cut with more care: a space after white space.
 _WIDE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
+#: Stands between pieces that are merged at once; no byte is written like this.
+_APART = "\n"
 
 
 def byte_letters() -> dict[int, str]:
@@ -49,16 +51,39 @@ class Ranks:
         # Any two tokens that make a token may merge, whatever they are themselves made of.
         merges = [(spelled[t[:i]], spelled[t[i:]]) for t in sorted(rank, key=rank.get) for i in range(1, len(t))
                   if t[:i] in rank and t[i:] in rank]
-        self.model = BPE(vocab={spelled[t]: n for t, n in rank.items()}, merges=merges, ignore_merges=True)
-        self.letters = letters
+        self.apart = 1 + max(rank.values(), default=-1)
+        self.model = Tokenizer(BPE(vocab={**{spelled[t]: n for t, n in rank.items()}, _APART: self.apart}, merges=merges))
+        self.letters, self.lines = letters, letters | {ord(_APART): _APART}
         back = {c: b for b, c in letters.items()}
-        self.bytes = {n: bytes(map(back.__getitem__, spelled[t])) for t, n in rank.items()}
-        self.sizes = np.zeros(1 + max(self.bytes, default=0), np.int64)
-        self.sizes[list(self.bytes)] = [len(b) for b in self.bytes.values()]
-
-    def merged(self, piece: str) -> list[int]:
-        """Ids of one match of the split pattern."""
-        return [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
+        sizes = np.zeros(self.apart, np.int64)
+        sizes[list(rank.values())] = [len(t) for t in rank]
+        self.sizes, self.begins = sizes, np.cumsum(sizes) - sizes
+        self.data = np.array([back[c] for token in sorted(rank, key=rank.get) for c in spelled[token]], np.uint8)
+
+        # Some tokens are not what their characters merge to; a piece that is one stays whole all the same.
+        tokens = [t for t in rank if _APART.encode() not in t]
+        self.whole = {t: rank[t].to_bytes(4, "little") for t, x in zip(tokens, self._merged(b"\n".join(tokens)), strict=True) if len(x) != 4}
+        self.whole |= {t: n.to_bytes(4, "little") for t, n in rank.items() if _APART.encode() in t}
+
+    def _merged(self, pieces: bytes) -> list[bytes]:
+        """Ids of the lines of ``pieces``, as unsigned 32-bit integers."""
+        text = pieces.decode("latin-1").translate(self.lines)
+        ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends, raw = (4 * np.flatnonzero(ids == self.apart)).tolist(), ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(raw)], strict=True)]
+
+    def merged(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of matches of the split pattern, none of them empty."""
+        plain = [p for p in pieces if _APART not in p]
+        found = dict(zip(plain, self._merged("\n".join(plain).encode()), strict=True)) if plain else {}
+        for piece in pieces if len(plain) < len(pieces) or self.whole else ():
+            raw = piece.encode()
+            if raw in self.whole:
+                found[piece] = self.whole[raw]
+            elif _APART in piece:
+                spelled = raw.decode("latin-1").translate(self.letters)
+                found[piece] = np.array(self.model.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, "<u4").tobytes()
+        return found
 
 
 @cache
@@ -79,76 +104,98 @@ def encoder(table: bytes, pattern: str) -> Callable[[list[str]], list[bytes]]:
     """Function from texts to their ids as unsigned 32-bit integers.
 
     No match of ``pattern`` may go on from anything else into white space, as
-    texts are cut there.
+    texts are cut there, and a run of letters with a space before it or none
+    must be one match.
     """
     ranks, split, known, size = _ranks(table), regex.compile(pattern), {}, 0
 
-    def ids(word: str) -> bytes:
-        return np.array([i for piece in split.findall(word) for i in ranks.merged(piece)], "<u4").tobytes()
-
     def encode(texts: list[str]) -> list[bytes]:
         nonlocal size
         rows = [_words(t) for t in texts]
         if size > KNOWN_CHARS:
             known.clear()
             size = 0
-        new = {word: ids(word) for word in set().union(*rows).difference(known)}
-        found = [b"".join([known[w] if w in known else new[w] for w in row]) for row in rows]
-        short = {word: x for word, x in new.items() if len(word) <= _LONG}
-        known.update(short)
-        size += sum(map(len, short))
-        return found
+        new = set().union(*rows).difference(known)
+        single = {w for w in new if w.isascii() and w[1:].isalpha() and (w[0] == " " or w[0].isalpha())}
+        cut = {w: split.findall(w) for w in new.difference(single)}
+        pieces = list(single.union(*cut.values()).difference(known))
+        for at in range(0, len(pieces), 8192):
+            known.update(ranks.merged(pieces[at:at + 8192]))
+        known.update({word: b"".join(map(known.__getitem__, found)) for word, found in cut.items()})
+        ids = [b"".join(map(known.__getitem__, row)) for row in rows]
+        size += sum(map(len, pieces)) + sum(map(len, cut))
+        return ids
 
     return encode
 
 
-def token_starts(texts: pa.Array, rows: list[np.ndarray], sizes: np.ndarray) -> list[np.ndarray]:
-    """For each text the character in which each of its tokens begins; a split character counts for all its tokens."""
-    offsets, data = utf8(texts)
-    out = []
-    for a, b, ids in zip(offsets[:-1].tolist(), offsets[1:].tolist(), rows, strict=True):
-        ends = np.cumsum(sizes[ids])
-        character = np.cumsum((data[a:b] & 0xC0) != 0x80) - 1
-        out.append(character[ends - sizes[ids]].astype(np.int32))
-    return out
+def _flat(rows: pa.Array) -> tuple[np.ndarray, list[int]]:
+    """All ids of a column of id arrays, and where each row ends, from 0; a null row is empty."""
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
+    return rows.flatten().to_numpy(), [0, *ends.tolist()]
+
+
+def _parts(rows: pa.Array) -> Iterator[pa.Array]:
+    for at in range(0, len(rows), 256):
+        yield rows.slice(at, 256)
+
+
+def _table(ranks_file: str) -> bytes:
+    with open(ranks_file, "rb") as file:
+        return file.read()
 
 
 def encoded(text: Column, ranks_file: str, pattern: str) -> Column:
-    """Struct of ``ids`` and ``starts``: the tokens of a text, and the character in which each begins.
+    """Token ids of a text column.
 
     Null reads as empty; an empty text has no tokens.  Strings of special
     tokens are ordinary text.  The file is read here and sent to the tasks.
     """
-    with open(ranks_file, "rb") as file:
-        table = file.read()
+    table = _table(ranks_file)
 
-    @F.arrow_udf("ids array<int>, starts array<int>")
+    @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        convert, sizes, ids, starts = encoder(table, pattern), _ranks(table).sizes, [], []
-        for at in range(0, len(texts), 256):
-            part = texts.slice(at, 256)
-            rows = [np.frombuffer(x, "<u4") for x in convert([t or "" for t in part.to_pylist()])]
-            ids += rows
-            starts += token_starts(part, rows, sizes)
-        return pa.StructArray.from_arrays([lists([x.astype(np.int32) for x in ids], pa.int32()), lists(starts, pa.int32())],
-                                          ["ids", "starts"])
+        convert = encoder(table, pattern)
+        return lists([np.frombuffer(x, "<i4") for part in _parts(texts) for x in convert([t or "" for t in part.to_pylist()])], pa.int32())
 
     return encode(text)
 
 
+def token_starts(text: Column, ids: Column, ranks_file: str) -> Column:
+    """The character of ``text`` in which each of its tokens begins; tokens that split a character share it."""
+    table = _table(ranks_file)
+
+    @F.arrow_udf("array<int>")
+    def find(texts: pa.Array, rows: pa.Array) -> pa.Array:
+        sizes, out = _ranks(table).sizes, []
+        (offsets, data), (found, ends) = utf8(texts), _flat(rows)
+        for a, b, i, j in zip(offsets[:-1].tolist(), offsets[1:].tolist(), ends[:-1], ends[1:], strict=True):
+            character, lengths = np.cumsum((data[a:b] & 0xC0) != 0x80) - 1, sizes[found[i:j]]
+            out.append(character[np.cumsum(lengths) - lengths].astype(np.int32))
+        return lists(out, pa.int32())
+
+    return find(text, ids)
+
+
 def decoded(ids: Column, ranks_file: str) -> Column:
     """Bytes that a column of id arrays stands for; null stays null.
 
     Whole texts give valid UTF-8.  Where a row begins or ends within a
     character, its bytes are there as far as the tokens have them.
     """
-    with open(ranks_file, "rb") as file:
-        table = file.read()
+    table = _table(ranks_file)
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        known = _ranks(table).bytes
-        return pa.array([None if row is None else b"".join(map(known.__getitem__, row)) for row in rows.to_pylist()], pa.binary())
+        ranks, out = _ranks(table), []
+        for part in _parts(rows):
+            found, ends = _flat(part)
+            sizes = ranks.sizes[found]
+            upto = np.concatenate(([0], np.cumsum(sizes)))
+            data = ranks.data[np.repeat(ranks.begins[found] - upto[:-1], sizes) + np.arange(upto[-1])].tobytes()
+            cuts = upto[ends].tolist()
+            out += [data[a:b] if known else None for a, b, known in zip(cuts[:-1], cuts[1:], part.is_valid().to_pylist(), strict=True)]
+        return pa.array(out, pa.binary())
 
     return decode(ids)
 
@@ -158,6 +205,9 @@ def little_endian(ids: Column) -> Column:
 
     @F.arrow_udf("binary")
     def write(rows: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else np.array(row, "<u4").tobytes() for row in rows.to_pylist()], pa.binary())
+        found, ends = _flat(rows)
+        data = found.astype("<u4").tobytes()
+        return pa.array([data[4 * a:4 * b] if known else None
+                         for a, b, known in zip(ends[:-1], ends[1:], rows.is_valid().to_pylist(), strict=True)], pa.binary())
 
     return write(ids)

@@ -104,16 +104,12 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 
 def byte_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Digests of every document's byte-level tokens and of what they decode to.
-
-    ``n_inside`` counts the tokens that begin in the same character as the one before.
-    """
+    """Digests of every document's byte-level tokens and of what they decode to."""
     ranks, docs = _tokenizer("byte_bpe_multi_50k.tiktoken"), read_table(spark, root, "documents")
-    found = docs.select("doc_id", byte_bpe.encoded(F.col("text"), ranks, SPLIT_PATTERN).alias("tokens")).select("doc_id", "tokens.*")
+    found = docs.select("doc_id", byte_bpe.encoded(F.col("text"), ranks, SPLIT_PATTERN).alias("ids"))
     return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(byte_bpe.little_endian(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-        (F.size("starts") - F.size(F.array_distinct("starts"))).cast("long").alias("n_inside"))
+        F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
 
 
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
