@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendline.operators import approx, associations, channels, coverage, models, quality, summaries, transform, trends
-from trendline.plans import daily, extract, keyed_loads
+from trendline.plans import daily, extract, keyed_loads, recovery
 from trendline.sources import snapshots as sn
-from trendline.sources import storage, tables
+from trendline.sources import page_store, storage, tables
+from trendline.sources.documents import write_files
 from trendline.sources.pages import page_status
 from trendline.sources.snapshots import slice_date
 from trendline.streaming import landing
@@ -345,6 +346,40 @@ def declared_table_load(spark: SparkSession, root: str) -> DataFrame:
     return keyed_loads.load_declared_table(tables.trend_facts(spark, root), f"{tables.new_work_dir(spark, 'declared')}/table")
 
 
+def fetch_and_land(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch every chart day of all regions into a page store and land the documents; the stored answers.
+
+    Recorded pages answer in place of the chart service, from the run that
+    stands for each region and day.
+    """
+    pages = tables.chart_pages(spark, root)
+    regions = quality.fetchable_regions(tables.chart_regions(spark, root)).select("country_code").distinct()
+    charts = pages.select("extract_date").distinct().join(F.broadcast(regions))
+    service = page_store.recorded_service(pages, extract.standing_runs(page_status(pages)))
+    return recovery.fetch_and_land(charts, service, daily.Targets(tables.new_work_dir(spark, "fetch_and_land")))
+
+
+def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the region-days that a stored copy of the fact table lacks; what filled each, if anything."""
+    facts, pages, snaps = tables.trend_facts(spark, root), tables.chart_pages(spark, root), tables.snapshots(spark, root)
+    targets = daily.Targets(tables.new_work_dir(spark, "backfill_gaps"))
+    storage.write_facts(facts, targets.facts)
+    document = sn.document_json(F.col("country_code"), F.col("extract_date"), F.col("videos")).alias("document")
+    write_files(sn.chosen_versions(snaps, usable_only=True).select(F.col("path").alias("name"), document), targets.raw)
+    charts = recovery.expected_charts(tables.chart_regions(spark, root), facts, pages,
+                                      snaps.select(slice_date(F.col("extract_date")).alias("extract_date")))
+    return recovery.backfill_gaps(charts, pages, targets)
+
+
+def view_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next day's views of every charted video; the errors on the latest days are stored beside it."""
+    work = tables.new_work_dir(spark, "view_forecast")
+    storage.replace_table(models.view_forecast(tables.trend_facts(spark, root)), f"{work}/forecast")
+    forecast = storage.read_parquet(spark, f"{work}/forecast")
+    storage.replace_table(models.forecast_errors(forecast), f"{work}/errors")
+    return forecast
+
+
 # Streams --------------------------------------------------------------------------------
 
 

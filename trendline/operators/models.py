@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendline.functions.casts import utc_date
@@ -79,6 +81,53 @@ def predict_trend_days(facts: DataFrame, holdout_fraction: float = 0.2, seed: in
                          F.greatest(F.lit(1.0), F.col("prediction")).alias("predicted_days"), "split")
 
 
+def daily_views(facts: DataFrame) -> DataFrame:
+    """Views of each video in a region on each day, the next day's, and the days since it first charted there.
+
+    Only rows with views of 0 or more count; of several the largest.
+    """
+    views = facts.where("views is not null").groupBy("video_id", "country_code", "extract_date").agg(F.max("views").alias("views"))
+    days = Window.partitionBy("video_id", "country_code").orderBy("extract_date")
+    following = F.when(F.lead("extract_date").over(days) == F.date_add("extract_date", 1), F.lead("views").over(days))
+    return views.where("views >= 0").select(
+        "*", following.alias("actual_next"), F.datediff("extract_date", F.first("extract_date").over(days)).alias("age"))
+
+
+def view_forecast(facts: DataFrame, held_out: float = 0.2) -> DataFrame:
+    """Next day's views of every charted video in each region, from how views usually grow.
+
+    A video gains most when it is new in a region's charts.  The usual growth
+    for each number of days since then is the mean change in log views, learned
+    from days before the latest ``held_out`` of all chart days; few examples
+    are drawn towards the mean of all.  Without any, views stay as they are.
+    """
+    chart_days = sorted(r[0] for r in facts.select("extract_date").distinct().collect() if r[0])  # days of the calendar
+    tested = math.ceil(len(chart_days) * held_out)
+    first = F.lit(chart_days[-tested] if tested else None).cast("date")
+    rows = daily_views(facts)
+    growth = F.log1p(F.col("actual_next").cast("double")) - F.log1p(F.col("views").cast("double"))
+    known = rows.where(F.col("actual_next").isNotNull() & (F.date_add("extract_date", 1) < first)).select("age", growth.alias("growth"))
+    sums = known.groupBy("age").agg(F.sum("growth").alias("sum"), F.count("growth").alias("n")).collect()  # one row a day of age
+    mean = sum(r["sum"] for r in sums) / max(1, sum(r["n"] for r in sums))
+    usual = facts.sparkSession.createDataFrame(
+        [(r["age"], (r["sum"] + 10 * mean) / (r["n"] + 10)) for r in sums], "age int, growth double")
+    old = usual.where(F.col("age") >= 14).agg(F.avg("growth")).first()[0]
+    expected = F.coalesce("growth", F.when(F.col("age") >= 14, F.lit(old).cast("double")), F.lit(mean))
+    return rows.join(F.broadcast(usual), "age", "left").select(
+        "video_id", "country_code", "extract_date", "views", "actual_next",
+        F.when(F.col("extract_date") >= first, "test").otherwise("train").alias("split"),
+        F.greatest(F.lit(0.0), F.expm1(F.log1p(F.col("views").cast("double")) + expected)).alias("predicted_next"))
+
+
+def forecast_errors(forecast: DataFrame) -> DataFrame:
+    """Mean squared error in log views over the test days: ``forecast_error``, and ``unchanged_error`` of predicting no change."""
+    def error(guess: str):
+        return F.avg(F.pow(F.log1p(F.col(guess).cast("double")) - F.log1p(F.col("actual_next").cast("double")), 2))
+
+    tested = forecast.where("split = 'test' and actual_next is not null")
+    return tested.agg(F.count(F.lit(1)).alias("n"), error("predicted_next").alias("forecast_error"), error("views").alias("unchanged_error"))
+
+
 # Reference SQL (DuckDB) ----------------------------------------------------------------
 
 VIEWS_AGE_REGRESSION_SQL = """with u as (select category_id,

@@ -3,9 +3,8 @@
 Layouts:
 
 * **Raw zone** - one single-line JSON document per chart day and region, named
-  ``<date>/<region>.json``.  Spark writes all documents to a staging folder,
-  from which each is renamed into place, replacing an earlier one of its name
-  in one step.  Null fields are written out.
+  ``<date>/<region>.json``.  Tasks write the files under these names, each
+  replacing an earlier one in one step.  Null fields are written out.
 * **Fact table** - Parquet partitioned by ``extract_date`` then
   ``country_code``.  Appends add files; a slice load replaces only the
   partitions it contains (dynamic overwrite), so untouched slices are never
@@ -18,17 +17,16 @@ credentials.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendline.schemas import FACT_COLUMNS, FACT_TABLE, SNAPSHOT_DOCUMENT
+from trendline.sources.documents import escaped_name, write_files
+from trendline.sources.snapshots import document_json
 
 SLICE_COLUMNS = ["extract_date", "country_code"]
-RAW_PARTITIONS = ["day", "region"]
 
 
 # Raw zone ---------------------------------------------------------------------------
@@ -40,34 +38,16 @@ def write_documents(docs: DataFrame, root: str) -> None:
     ``docs`` holds each day and region once; documents of other names stay as
     they are.  Characters that file names cannot hold are written as %XX.
     """
-    staging = f"{root.rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
-    out = docs.select(F.col("extract_date").alias("day"), F.col("country_code").alias("region"),
-                      "country_code", "extract_date", "videos")
-    (out.repartition(*RAW_PARTITIONS).write.option("ignoreNullFields", "false")
-     .partitionBy(*RAW_PARTITIONS).json(staging))
-    _move_documents(docs.sparkSession, staging, root.rstrip("/"))
-
-
-def _move_documents(spark: SparkSession, staging: str, root: str) -> None:
-    """Rename ``day=<day>/region=<region>/part-*`` of ``staging`` to ``<root>/<day>/<region>.json`` and drop ``staging``."""
-    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
-    source = hadoop.Path(staging)
-    files = source.getFileSystem(conf)
-    context = hadoop.FileContext.getFileContext(files.getUri(), conf)
-    rename = getattr(hadoop, "Options$Rename")
-    replacing = spark.sparkContext._gateway.new_array(rename, 1)
-    replacing[0] = rename.OVERWRITE
-    parts = [str(f.getPath()) for f in files.globStatus(hadoop.Path(f"{staging}/day=*/region=*/part-*")) or []]
-    names = [[folder.split("=", 1)[1] for folder in part.split("/")[-3:-1]] for part in parts]
-    for day in {day for day, _ in names}:
-        files.mkdirs(hadoop.Path(f"{root}/{day}"))
-    for part, (day, region) in zip(parts, names, strict=True):
-        context.rename(hadoop.Path(part), hadoop.Path(f"{root}/{day}/{region}.json"), replacing)
-    files.delete(source, True)
+    name = F.concat(escaped_name(F.col("extract_date")), F.lit("/"), escaped_name(F.col("country_code")), F.lit(".json"))
+    document = document_json(F.col("country_code"), F.col("extract_date"), F.col("videos"))
+    write_files(docs.select(name.alias("name"), document.alias("document")).repartition(write_tasks(docs), "name"), root)
 
 
 def read_documents(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Landed documents, or those of one ``day``, whose folder alone is then listed; none if nothing has landed."""
+    """Landed documents, or those of one ``day``, whose folder alone is then listed; none if nothing has landed.
+
+    ``day`` may also be a pattern such as ``{2024-05-01,2024-05-02}``.
+    """
     folder = root.rstrip("/") if day is None else f"{root.rstrip('/')}/{day}"
     try:
         return spark.read.schema(SNAPSHOT_DOCUMENT).option("recursiveFileLookup", "true").json(folder)
