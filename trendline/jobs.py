@@ -255,10 +255,11 @@ def region_list_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Unusable or repeated fetched pages with their reason."""
-    side_table = tables.new_work_dir(spark, "quarantine")
-    quality.quarantine(tables.chart_pages(spark, root), side_table)
-    return spark.read.parquet(side_table)
+    """Unusable or repeated fetched pages with their reason; the good ones are stored for later steps."""
+    work = tables.new_work_dir(spark, "quarantine")
+    good = quality.quarantine(tables.chart_pages(spark, root), f"{work}/bad_pages")
+    storage.replace_table(good, f"{work}/good_pages")
+    return storage.read_parquet(spark, f"{work}/bad_pages")
 
 
 def channel_rank_history(spark: SparkSession, root: str) -> DataFrame:
@@ -332,13 +333,11 @@ def daily_run(spark: SparkSession, root: str, run_date: str | None = None) -> Da
 
 
 def append_with_key_check(spark: SparkSession, root: str) -> DataFrame:
-    """Add the landed rows whose key the fact table lacks; verdict on every landed row.
-
-    The given table stays as it is: the added rows go to a folder of their own.
-    """
+    """Add the landed rows whose key a stored copy of the fact table lacks; verdict on every landed row."""
     work = tables.new_work_dir(spark, "append_with_key_check")
+    storage.write_facts(tables.trend_facts(spark, root), f"{work}/facts")
     batch = transform.flatten_trends(sn.chosen_versions(tables.snapshots(spark, root), usable_only=True))
-    return keyed_loads.append_with_key_check(batch, tables.trend_facts(spark, root), f"{work}/facts", work)
+    return keyed_loads.append_with_key_check(batch, storage.read_facts(spark, f"{work}/facts"), f"{work}/facts", f"{work}/report")
 
 
 def declared_table_load(spark: SparkSession, root: str) -> DataFrame:

@@ -30,14 +30,15 @@ def approx_view_quantiles_by_country(facts: DataFrame, accuracy: int = 10_000) -
                     F.col("q")[2].alias("p99")))
 
 
-def approx_top_tags(facts: DataFrame, support: float = 0.0075) -> DataFrame:
-    """Tags used by at least ``support`` of all tag uses, with their counts.
+def approx_top_tags(facts: DataFrame, support: float = 0.0075, counters: int = 65_536) -> DataFrame:
+    """Tags used by at least ``support`` of all tag uses, with their approximate counts.
 
-    Counting is a partially aggregated group-by on the normal form, so each
-    task keeps one counter per distinct tag it has seen and the shuffle
-    carries only those counters; the counts it reports are exact.
+    One frequent-items sketch reads the tags once.  It keeps ``counters`` tags
+    at most, however many there are, and misses a count by less than 4 /
+    ``counters`` of all uses.
     """
     uses = facts.where(F.col("tags").isNotNull()).select(F.explode(normalized_tags(F.col("tags"))).alias("tag"))
-    counts = uses.groupBy("tag").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = counts.agg(F.sum("approx_count")).first()[0] or 0
-    return counts.where(F.col("approx_count") >= F.lit(total * support)).select("tag", "approx_count")
+    most = int(1 / support) + 1  # no more tags can have that share
+    found = uses.agg(F.count("tag").alias("total"), F.call_function("approx_top_k", "tag", F.lit(2 * most), F.lit(counters)).alias("top"))
+    return (found.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("total") * support)
+            .select(F.col("t.item").alias("tag"), F.col("t.count").alias("approx_count")))

@@ -41,25 +41,30 @@ def append_with_key_check(batch: DataFrame, stored: DataFrame, facts_path: str,
     return checked.select("doc_id", "pos", *DEFAULT_KEY, "verdict")
 
 
-def newest_states(facts: DataFrame) -> DataFrame:
-    """One whole fact row per video: the latest day's, then the most viewed, then the smallest row."""
+def newest_states(rows: DataFrame) -> DataFrame:
+    """One whole row per video: the latest day's, then the most viewed, then the smallest row.
+
+    ``rows`` has the fact columns and perhaps others, which go along.
+    """
     order = [F.col("extract_date").isNull(), -F.unix_date("extract_date"), F.col("views").isNull(), F.bitwise_not("views")]
-    ranked = F.struct(*[c.alias(f"_{i}") for i, c in enumerate(order)], *FACT_COLUMNS)
-    best = facts.groupBy(F.col("video_id").alias("key")).agg(F.min(ranked).alias("row"))
-    return best.select(*[F.col("row")[c].alias(c) for c in FACT_COLUMNS])
+    columns = [*FACT_COLUMNS, *(c for c in rows.columns if c not in FACT_COLUMNS)]
+    ranked = F.struct(*[c.alias(f"_{i}") for i, c in enumerate(order)], *columns)
+    best = rows.groupBy(F.col("video_id").alias("key")).agg(F.min(ranked).alias("row"))
+    return best.select(*[F.col("row")[c].alias(c) for c in rows.columns])
 
 
 def load_declared_table(facts: DataFrame, target: str, stored: DataFrame | None = None) -> DataFrame:
     """Write the declared video table, keyed by ``video_id``, to the new folder ``target``.
 
-    Videos of ``facts`` replace their rows in ``stored``, an earlier version
-    of the table, whose files stay as they are.  Raises ValueError, and writes
-    nothing, if a video id is null or repeated.
+    Rows of ``stored``, an earlier version of the table, compete with those of
+    ``facts``: a video's row is replaced by a newer state, never by an older
+    one.  The files of ``stored`` stay as they are.  Raises ValueError, and
+    writes nothing, if a video id is null or repeated.
     """
     shared_root(facts.sparkSession)
     rows = conform_table(newest_states(facts))
     if stored is not None:
-        rows = rows.unionByName(stored.join(rows.select("video_id"), "video_id", "left_anti"))
+        rows = newest_states(rows.unionByName(stored))
     rows = rows.checkpoint()
     if not key_violations(rows, ["video_id"]).isEmpty():
         raise ValueError("the declared table needs one row per video id, and none without an id")

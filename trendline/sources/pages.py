@@ -38,9 +38,14 @@ def region_code(country_code: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """Whether the text is one JSON object and nothing else."""
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+    """Whether the text is one JSON object and nothing else.
+
+    Parsers stop after the first value.  What follows it cannot fit both into
+    an array of one element and into an object of one key.
+    """
+    element = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    value = F.json_object_keys(F.concat(F.lit('{"a":'), body, F.lit("}"))) == F.array(F.lit("a"))
+    return F.json_object_keys(body).isNotNull() & F.coalesce(element & value, F.lit(False))
 
 
 def page_failure(http_status: Column, ok: Column, is_object: Column, has_items: Column) -> Column:

@@ -234,10 +234,15 @@ def stream_landing_windows(spark: SparkSession, source: str, target: str, checkp
 class PageIngest:
     """``foreachBatch`` writer assembling run snapshots as their pages arrive.
 
-    Arrived pages are appended to a page table; the chains of the runs touched
-    by a batch are replayed from it, and every run whose chain has ended (a
+    Arrived pages are stored under their batch, and so is the state of every
+    run that has pages in it: its snapshot, and whether its chain has ended (a
     last page without a next token, or a failure other than a token not yet
-    seen) is emitted once and landed as its region-day document.
+    seen).  A run that ended is landed as its region-day document, once.  Only
+    runs of the batch are replayed.
+
+    A batch that is processed again reads earlier batches only and overwrites
+    what it wrote before, so a stop at any point changes nothing.  ``target``
+    therefore belongs to one stream checkpoint.
     """
 
     target: str
@@ -247,71 +252,66 @@ class PageIngest:
         return f"{self.target}/pages"
 
     @property
-    def emitted_path(self) -> str:
-        return f"{self.target}/snapshots"
+    def runs_path(self) -> str:
+        return f"{self.target}/runs"
 
     @property
     def raw_path(self) -> str:
         return f"{self.target}/raw"
 
+    def runs(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The latest state of every run, as of all batches or of those ``before`` one."""
+        if not _exists(spark, self.runs_path):
+            return spark.createDataFrame([], RUN_STATES)
+        states = spark.read.schema(RUN_STATES).parquet(self.runs_path)
+        if before is not None:
+            states = states.where(F.col("batch") < before)
+        row = F.struct(*[c for c in RUN_STATES.names if c != "run_id"])
+        return states.groupBy("run_id").agg(F.max_by(row, "batch").alias("s")).select("run_id", "s.*")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from trendline.plans.extract import ChartReplay, day_documents, standing_runs
         spark = batch.sparkSession
-        batch.write.mode("append").partitionBy("extract_date").parquet(self.pages_path)
+        batch.write.mode("overwrite").partitionBy("extract_date").parquet(f"{self.pages_path}/batch={batch_id}")
         days = [r["extract_date"] for r in batch.select("extract_date").distinct().collect()]
-        self.emit(spark, batch.select("run_id").distinct(), days)
-
-    def open_pages(self, spark: SparkSession) -> DataFrame:
-        """Stored pages of the runs that have not been emitted."""
-        pages = spark.read.schema(CHART_PAGE_TABLE).parquet(self.pages_path)
-        if _exists(spark, self.emitted_path):
-            pages = pages.join(spark.read.parquet(self.emitted_path).select("run_id"), "run_id", "left_anti")
-        return pages
-
-    def emit(self, spark: SparkSession, runs: DataFrame, days: list) -> None:
-        """Emit those of ``runs`` that have ended; their pages lie on ``days``."""
-        from trendline.plans.extract import ChartReplay, day_documents, standing_runs
-        pages = self.open_pages(spark).where(F.col("extract_date").isin(days)).join(runs, "run_id", "left_semi")
-        replay = ChartReplay(pages)
-        ended = replay.outcomes.where(
-            (F.col("region") != "") & (F.col("reason").isNull() | (F.col("reason") != "missing_page")))
-        snaps = replay.snapshots().join(ended.select("run_id"), "run_id", "left_semi")
-        staged = f"{self.target}/_staging/emit"
-        snaps.write.mode("overwrite").parquet(staged)
-        snaps = spark.read.parquet(staged)
-        if snaps.isEmpty():
+        if not days:
             return
-        report = snaps.join(replay.outcomes.select("run_id", "outcome"), "run_id").select(
-            "run_id", "country_code", "extract_date",
-            F.when(F.col("outcome") == "ok", F.lit("ok")).otherwise(F.lit("failed")).alias("status"))
+        stored = spark.read.schema(T.StructType([*CHART_PAGE_TABLE, T.StructField("batch", T.LongType())])).parquet(self.pages_path)
+        stored = stored.where((F.col("batch") <= batch_id) & F.col("extract_date").isin(days)).drop("batch")
+        landed = self.runs(spark, before=batch_id).where("ended").select("run_id")
+        touched = batch.select("run_id").distinct().join(landed, "run_id", "left_anti")
+        replay = ChartReplay(stored.join(touched, "run_id", "left_semi"))
+        ended = F.col("reason").isNull() | (F.col("reason") != "missing_page")
+        states = replay.snapshots().join(replay.outcomes.select("run_id", "outcome", ended.alias("ended")), "run_id")
+        path = f"{self.target}/_staging/batch={batch_id}"
+        states.write.mode("overwrite").parquet(path)
+        states = spark.read.parquet(path)
         # Of all ended runs of a region and day, one document stands.
-        ended = snaps.select("run_id")
-        if _exists(spark, self.emitted_path):
-            ended = ended.unionByName(spark.read.parquet(self.emitted_path).select("run_id"))
-        stored = spark.read.schema(CHART_PAGE_TABLE).parquet(self.pages_path).where(F.col("extract_date").isin(days))
-        standing = standing_runs(page_status(stored.join(ended, "run_id", "left_semi")))
-        docs = day_documents(replay, report.join(standing.select("run_id"), "run_id", "left_semi"))
-        storage.write_documents(docs.select("country_code", "extract_date", "videos"), self.raw_path)
-        snaps.write.mode("append").parquet(self.emitted_path)
+        done = states.where("ended").select("run_id")
+        standing = standing_runs(page_status(stored.join(landed.unionByName(done), "run_id", "left_semi"))).select("run_id")
+        report = states.where("ended").join(standing, "run_id", "left_semi").select(
+            "run_id", "country_code", "extract_date", F.col("outcome").alias("status"))
+        storage.write_documents(day_documents(replay, report), self.raw_path)
+        states.drop("outcome").write.mode("overwrite").parquet(f"{self.runs_path}/batch={batch_id}")
+
+
+RUN_STATES = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("country_code", T.StringType()), T.StructField("extract_date", T.DateType()),
+    T.StructField("n_videos", T.IntegerType()), T.StructField("video_ids", T.ArrayType(T.StringType())),
+    T.StructField("ended", T.BooleanType()), T.StructField("batch", T.LongType()),
+])
 
 
 def stream_page_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Snapshots assembled from pages as they arrive.
 
-    Runs still waiting for a page show as empty in the result, but are neither
-    stored nor landed: a later call completes them.
+    Runs still waiting for a page show as empty in the result, but are not
+    landed: a later call completes them.
     """
-    from trendline.plans.extract import ChartReplay
     ingest = PageIngest(target)
     _run(page_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(ingest), checkpoint)
-    columns = ["run_id", "country_code", "extract_date", "n_videos", "video_ids"]
-    if not _exists(spark, ingest.pages_path):
-        return spark.createDataFrame([], "run_id bigint, country_code string, extract_date date, n_videos int, "
-                                         "video_ids array<string>")
-    waiting = ChartReplay(ingest.open_pages(spark)).snapshots().select(*columns)
-    if not _exists(spark, ingest.emitted_path):
-        return waiting
-    return spark.read.parquet(ingest.emitted_path).select(*columns).unionByName(waiting)
+    return ingest.runs(spark).select("run_id", "country_code", "extract_date", "n_videos", "video_ids")
 
 
 # Reference SQL (DuckDB) for the final state of each stream -----------------------------
