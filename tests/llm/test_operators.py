@@ -132,6 +132,26 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert alone.near_next == 1.0 and alone.fingerprint
 
 
+def test_signature_search_equals_all_pairs(spark):
+    texts = near_copies()
+    members, pairs = fingerprints.similar_texts(documents(spark, texts), 0.6)
+    signs = {r.doc_id: frozenset(r.s) for r in documents(spark, texts).select("doc_id", fingerprints.signatures(F.col("text")).alias("s")).collect() if r.s}
+    first = {s: min(i for i in signs if signs[i] == s) for s in signs.values()}
+    assert {r.doc_id: r.class_id for r in members.collect()} == {i: first[s] for i, s in signs.items()}
+    want = {(min(first[x], first[y]), max(first[x], first[y])) for x, y in itertools.combinations(first, 2) if len(x & y) >= 0.6 * len(x | y)}
+    assert {(r.a, r.b) for r in pairs.collect()} == want and want
+
+
+def test_short_texts_take_no_more_memory(monkeypatch):
+    import pyarrow as pa
+
+    texts = pa.array([made_up(i)[:50] for i in range(300)] + ["", None, made_up(1) * 9])
+    whole = np.concatenate(list(language.text_vectors(texts)))
+    monkeypatch.setattr(language, "GRAMS", 100)
+    monkeypatch.setattr(language, "CELLS", 1000)
+    assert np.allclose(whole, np.concatenate(list(language.text_vectors(texts))))
+
+
 def test_fingerprints_of_null_ids(spark):
     rows = [(None, "aaaa bbbb"), (1, "cccc dddd"), (2, "eeee ffff"), (None, "gggg")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -258,6 +278,13 @@ def test_inclusion_scores_make_sums_unbiased():
     assert abs(total - 1) < 0.02 and all(len(found) == 2 for found in drawn)
 
 
+def test_stages_keep_columns_of_any_name(spark):
+    docs = documents(spark, [made_up(i) for i in range(6)]).withColumns({c: F.lit(c) for c in ("copies", "row", "document", "_row")})
+    for stage in (corpus_pipeline.distinct, corpus_pipeline.balanced):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns and sorted(found.collect()) == sorted(docs.collect())
+
+
 def test_stages_keep_null_and_repeated_ids_apart(spark):
     ids = [None, None, 1, 1, 1, 2, 2, 3, None, None]
     texts = [made_up(i) for i in (0, 1, 2, 2, 2, 3, 4, 1)] + [None, None]

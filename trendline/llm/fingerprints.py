@@ -10,10 +10,12 @@ is a plain column expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendline.operators.ranking import numbered
+from trendline.llm.staging import staged
 
 #: Common words of English, German, French and Spanish that anchor signatures.
 ANCHORS = (
@@ -76,34 +78,86 @@ def likeness(one: Column, two: Column, least: float = 0.0) -> Column:
             .otherwise(both / (F.size(one) + F.size(two) - both)))
 
 
+def with_next(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) with ``signs``, and with ``next``: text and signatures of the next smaller id.
+
+    After the smallest id comes the largest.  Texts are shuffled once, into
+    ranges of ids, and signed there; a range's last row is also sent to the
+    next range, which is all that two tasks share.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / parts for i in range(1, parts)] or [0.5]
+    cuts, largest = docs.agg(F.percentile_approx("doc_id", shares), F.max("doc_id")).first()
+    cuts = F.array(*map(F.lit, sorted(set(cuts or ())))).cast("array<bigint>")
+    own = F.coalesce(F.size(F.filter(cuts, lambda c: c < F.col("doc_id"))), F.lit(0))
+
+    def place(part: Column, turn: int) -> Column:
+        return F.struct(part.alias("part"), F.lit(turn).alias("turn"), F.lit(False).alias("own"))
+
+    places = F.array_compact(F.array(
+        F.struct(own.alias("part"), F.lit(1).alias("turn"), F.lit(True).alias("own")),
+        F.when(F.array_contains(cuts, F.col("doc_id")), place(own + 1, 1)),
+        F.when(F.col("doc_id").eqNullSafe(F.lit(largest)), place(F.lit(0), 0))))
+    rows = docs.select("doc_id", "text", F.explode(places).alias("at")).select("doc_id", "text", "at.*").repartition(parts, "part")
+    order = Window.partitionBy("part").orderBy("turn", F.col("doc_id").asc_nulls_first(), F.desc("text"))
+    rows = rows.withColumn("signs", signatures(F.col("text"))).select("*", F.lag(F.struct("doc_id", "turn", "text", "signs")).over(order).alias("before"))
+    new = F.col("before").isNotNull() & ~(F.col("before.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("before.turn") == F.col("turn")))
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    following = F.last(F.when(new, F.struct("before.text", "before.signs")), ignorenulls=True).over(so_far)
+    return rows.select("doc_id", "text", "signs", "own", following.alias("next")).where("own").drop("own")
+
+
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint every text, its edited text and the next one, to see what fingerprints tell apart.
 
     The next text is that of the next smaller id, the largest after the
     smallest.  The edited text has its second half replaced by as many
-    characters from the start of the next text, or all of it.  A null text reads
-    as empty; a null id counts as one id, smaller than all others.  Of rows that share an id, which should not occur, the smallest
-    text is the next of others, and each row is compared.
+    characters from the start of the next text, or all of it.  Ids are whole
+    numbers.  A null text reads as empty; a null id counts as one id, smaller
+    than all others.  Of rows that share an id, which should not occur, the
+    smallest text is the next of others, and each row is compared.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    halves = rows.groupBy("doc_id").agg(F.max(F.floor(F.length("text") / 2)).alias("half")).withColumn("all", F.lit(1))
-    placed = numbered(halves, "all", [F.desc("doc_id")], "place")
-    last = placed.count()
-    wanted = placed.select(F.col("doc_id").alias("before"), "half", (F.col("place") % max(1, last) + 1).alias("place"))
-    wanted = placed.select("doc_id", "place").join(wanted, "place").drop("place")
-    signed = rows.withColumn("signs", signatures(F.col("text")))
-    following = (signed.join(wanted.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")))
-                 .select(F.col("before").alias("doc_id"), F.struct(F.left("text", F.col("half").cast("int")).alias("head"),
-                                                                   F.col("signs")).alias("next"))
-                 .groupBy("doc_id").agg(F.min("next").alias("next")).withColumnRenamed("doc_id", "id"))
+    rows = with_next(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")))
     n = F.length("text").cast("long")
     half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.left("text", (n - half).cast("int")), F.left("next.head", half))
-    pairs = (signed.join(following, F.col("doc_id").eqNullSafe(F.col("id")))
-             .select("doc_id", n.alias("n_chars"), "signs", edited.alias("edited"), F.col("next.signs").alias("next_signs")))
+    edited = F.concat(F.left("text", (n - half).cast("int")), F.left("next.text", half))
+    pairs = rows.select("doc_id", n.alias("n_chars"), "signs", edited.alias("edited"), F.col("next.signs").alias("next_signs"))
     pairs = pairs.withColumn("edited_signs", signatures(F.col("edited")))
     return pairs.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("signs")).alias("fingerprint"),
         fingerprint(F.col("edited_signs")).alias("edited_fingerprint"),
         likeness(F.col("signs"), F.col("edited_signs")).alias("near_edited"),
         likeness(F.col("signs"), F.col("next_signs")).alias("near_next"))
+
+
+def similar_texts(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Texts whose signature sets have a Jaccard similarity of ``least`` or more.
+
+    Returns ``members`` (``doc_id``, ``class_id``: the smallest id with the same
+    set) and ``pairs`` (``a`` < ``b``, two classes, and their ``likeness``).
+    Texts without signatures are in no class.
+
+    Sets are partitioned by length, so that a set can only match within its
+    partition or the next.  There it is looked up under its rarest signatures
+    only: as many as it must share one of with any match.
+    """
+    found = docs.select(F.col(id_col).alias("doc_id"), signatures(F.col(text_col)).alias("signs")).where(F.size("signs") > 0)
+    signed = staged(found.withColumn("digest", F.sha2(fingerprint(F.col("signs")), 256)), "signed-texts")
+    classes = signed.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.first("signs").alias("signs"))
+    classes = staged(classes, "signature-classes")
+    size = F.size("signs")
+    width = -math.log(least) if least < 1 else 1.0
+    each = classes.select("class_id", size.alias("n"), F.floor(F.log(size) / width * (1 - 1e-9)).cast("int").alias("part"), F.explode("signs").alias("sign"))
+    often = each.groupBy("sign").agg(F.count("sign").alias("times"))
+    rarest = Window.partitionBy("class_id").orderBy("times", "sign")
+    kept = (each.join(often, "sign").withColumn("place", F.row_number().over(rarest))
+            .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1).where("times > 1")
+            .select("class_id", "n", "part", "sign"))
+    ahead = kept.withColumn("part", F.explode(F.array("part", F.col("part") + 1)))
+    near = F.least("x.n", "y.n") >= F.greatest("x.n", "y.n") * least - 1e-9
+    pairs = (ahead.alias("x").join(kept.alias("y"), ["sign", "part"]).where(near & (F.col("x.class_id") != F.col("y.class_id")))
+             .select(F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b")).distinct())
+    sets = classes.select("class_id", "signs")
+    alike = (pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
+             .select("a", "b", likeness(F.col("one"), F.col("two"), least).alias("likeness")).where(F.col("likeness") >= least))
+    return signed.join(classes.select("digest", "class_id"), "digest").select("doc_id", "class_id"), alike

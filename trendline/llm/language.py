@@ -24,6 +24,8 @@ WIDTH = 512
 LETTERS = 4096
 #: Characters of text handled at once; a longer text is handled alone.
 SLICE_CHARS = 1 << 19
+#: Different trigrams, and cells of the table of texts by trigrams, that are worked on at once.
+GRAMS, CELLS = 1 << 15, 1 << 22
 #: Prediction for a text without letters.
 UNKNOWN = "und"
 
@@ -71,9 +73,18 @@ def _bundle(texts: list[str]) -> np.ndarray:
     codes = (found[middle - 1] * LETTERS + found[middle]) * LETTERS + found[middle + 1]
     grams, which = np.unique(codes, return_inverse=True)
     first, second, third = grams // LETTERS**2, grams // LETTERS % LETTERS, grams % LETTERS
-    vectors = np.roll(letters, 2, 1)[first] * np.roll(letters, 1, 1)[second] * letters[third]
-    counts = np.bincount(row[middle] * len(grams) + which, minlength=len(texts) * len(grams))
-    return counts.reshape(len(texts), -1).astype(np.float32) @ vectors.astype(np.float32)
+    row, n = row[middle], len(texts)
+    for g in range(0, len(grams), GRAMS):  # bounded, however short or varied the texts are
+        h = min(g + GRAMS, len(grams))
+        vectors = (np.roll(letters, 2, 1)[first[g:h]] * np.roll(letters, 1, 1)[second[g:h]] * letters[third[g:h]]).astype(np.float32)
+        own = slice(None) if h - g == len(grams) else (which >= g) & (which < h)
+        rows, places, step = row[own], which[own] - g, max(1, CELLS // (h - g))
+        for a in range(0, n, step):
+            b = min(a + step, n)
+            i, j = np.searchsorted(rows, [a, b])
+            counts = np.bincount((rows[i:j] - a) * (h - g) + places[i:j], minlength=(b - a) * (h - g))
+            out[a:b] += counts.reshape(b - a, -1).astype(np.float32) @ vectors
+    return out
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -120,7 +131,7 @@ def identify(text: Column, profiles: Profiles) -> Column:
     """Struct of ``lang`` and ``score``: the nearest language and the cosine with it, 0 at least.
 
     A text that is null or has no letters is ``und`` with score 0.  Of equally
-    near languages the first by code point wins.
+    near languages the first by code point wins.  Equal texts get equal results.
     """
 
     @F.arrow_udf("lang string, score double")

@@ -17,7 +17,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendline.operators.ranking import numbered
+from trendline.llm.ranking import numbered
 
 #: Word of a text: a run of anything but the space and the characters from tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"

@@ -277,6 +277,12 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = _lattices(model)
+        try:
+            yield from drawn_from(store, batches)
+        finally:
+            store.clear()  # the worker lives on, perhaps for other work
+
+    def drawn_from(store: Lattices, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = store.pieces
         for batch in batches:
             for at in range(0, batch.num_rows, 256):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of a candidate block and of a query block.
-BLOCK_ROWS, QUERY_ROWS = 4096, 1024
+BLOCK_ROWS, QUERY_ROWS = 2048, 1024
 
 
 def whole_numbers(vector: Column, scale: int = 1024) -> Column:
@@ -101,7 +101,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> D
                     yield pa.record_batch({"query_id": pa.array([own] * len(rows), pa.int64()), "vec_id": pa.array(ids[rows]),
                                            "score": pa.array((values[rows] @ query).astype(np.int64))})
 
-    found = (left.join(right, "part").select("query_ids", "query_values", "row_ids", "row_values")
+    # A number of tasks that is asked for stays, however small the blocks are: their work is not.
+    found = (left.repartition(spread, "part").join(right.repartition(spread, "part"), "part").select("query_ids", "query_values", "row_ids", "row_values")
              .mapInArrow(search, "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
