@@ -51,14 +51,12 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or write intermediate tables put them here, never in
-    a machine-local folder.  A session without a checkpoint folder falls back
-    to a folder inside its SQL warehouse, the other location every executor of
-    a session can reach.
+    a machine-local folder.  Raises ValueError if the session names none.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_trendline_checkpoints"
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
