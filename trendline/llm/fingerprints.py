@@ -98,7 +98,7 @@ def with_next(docs: DataFrame) -> DataFrame:
         F.struct(own.alias("part"), F.lit(1).alias("turn"), F.lit(True).alias("own")),
         F.when(F.array_contains(cuts, F.col("doc_id")), place(own + 1, 1)),
         F.when(F.col("doc_id").eqNullSafe(F.lit(largest)), place(F.lit(0), 0))))
-    rows = docs.select("doc_id", "text", F.explode(places).alias("at")).select("doc_id", "text", "at.*").repartition(parts, "part")
+    rows = docs.select("doc_id", "text", F.explode(places).alias("at")).select("doc_id", "text", "at.*").repartitionById(parts, F.col("part"))
     order = Window.partitionBy("part").orderBy("turn", F.col("doc_id").asc_nulls_first(), F.desc("text"))
     rows = rows.withColumn("signs", signatures(F.col("text"))).select("*", F.lag(F.struct("doc_id", "turn", "text", "signs")).over(order).alias("before"))
     new = F.col("before").isNotNull() & ~(F.col("before.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("before.turn") == F.col("turn")))
