@@ -17,6 +17,7 @@ import corpus_pipeline
 from trendline.llm import (
     fingerprints, language, licenses, mixing, ngram_join, quality, segmentation, token_files, url_filter, vector_search,
 )
+from trendline.llm.ranking import numbered
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -120,6 +121,13 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix(docs.where("false"), lambda i: 1).count() == 0
 
 
+def test_numbered_spans_tasks(spark):
+    rows = spark.range(1000).select((F.col("id") % 3).alias("g"), "id").union(spark.createDataFrame([(None, 7)], "g long, id long"))
+    found = numbered(rows, "g", [F.desc("id")], "place").collect()
+    assert all(r.place == sum(1 for i in range(r.id, 1000) if i % 3 == r.g) for r in found if r.g is not None)
+    assert [r.place for r in found if r.g is None] == [1]
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     texts = [re.sub(r"(\w+ \w+)", r"the \1", made_up(i)) for i in range(20)] + ODD_TEXTS
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(documents(spark, texts)).collect()}
@@ -305,3 +313,18 @@ def test_pipeline(spark, tmp_path):
     docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(str(tmp_path / "labels.parquet"))
     kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert 61 not in kept and 60 not in kept and len(kept) > 50
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    docs = documents(spark, ["a"]).where("false")
+    rules = spark.createDataFrame([("net", "/", "block")], "host string, path string, action string")
+    pages = spark.createDataFrame([], "page_id long, url string")
+    vectors = spark.createDataFrame([], "vec_id long, vector array<long>")
+    members, pairs = fingerprints.similar_texts(docs)
+    for found in (fingerprints.compare_with_edits(docs), licenses.find_licenses(docs), url_filter.judge_urls(pages, rules),
+                  vector_search.top_inner_products(vectors, vectors), members, pairs):
+        assert found.count() == 0
+    if TOKENIZERS:
+        assert segmentation.sample_segmentations(docs, f"{TOKENIZERS}/piece_bpe_32k.model").count() == 0
+        token_files.write_tokens(docs, f"{TOKENIZERS}/word_bpe_49k.json", str(tmp_path / "t"), end_id=2)
+        assert token_files.read_tokens(spark, str(tmp_path / "t")).count() == 0
