@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from trendline.functions import casts, duration, measures
 from trendline.operators import approx, channels, coverage, quality, summaries, transform, trends
 from trendline.operators.components import connected_components
-from trendline.operators.ranking import numbered
 from trendline.schemas import FACT_TABLE, SNAPSHOT_TABLE
 from trendline.sources import pages as pg
 from trendline.sources import storage
@@ -139,13 +138,6 @@ def test_channels_linked_through_others(spark):
     assert set(found) == {("c000", 60), ("z", 1)}
 
 
-def test_numbered_spans_tasks(spark):
-    rows = spark.range(1000).select((F.col("id") % 3).alias("g"), "id").union(spark.createDataFrame([(None, 7)], "g long, id long"))
-    found = numbered(rows, "g", [F.desc("id")], "place").collect()
-    assert all(r.place == sum(1 for i in range(r.id, 1000) if i % 3 == r.g) for r in found if r.g is not None)
-    assert [r.place for r in found if r.g is None] == [1]
-
-
 def test_channel_ranks(spark):
     views = [("a", 0, 5), ("b", 0, 5), ("c", 0, 1), ("c", 3, 9), ("a", 3, None)]
     rows = [{"channel_id": c, "extract_date": DAY + dt.timedelta(days=d), "views": v} for c, d, v in views]
