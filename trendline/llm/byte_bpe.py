@@ -158,7 +158,8 @@ def encoded(text: Column, ranks_file: str, pattern: str) -> Column:
         convert = encoder(table, pattern)
         return lists([np.frombuffer(x, "<i4") for part in _parts(texts) for x in convert([t or "" for t in part.to_pylist()])], pa.int32())
 
-    return encode(text)
+    # Otherwise every expression that uses the ids would encode the text anew.
+    return encode.asNondeterministic()(text)
 
 
 def token_starts(text: Column, ids: Column, ranks_file: str) -> Column:
