@@ -200,6 +200,19 @@ def _grown(rows: DataFrame, words: DataFrame, pairs: DataFrame, floors: DataFram
             .select("lang", "phrase", "a", "l", "r", "score"))
 
 
+def _ranked(phrases: DataFrame, most: int) -> DataFrame:
+    """The ``most`` best phrases of each language and their ``rank``.
+
+    Parts of a language are cut down first, so that no task sorts all of its phrases.
+    """
+    parts = int(phrases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = phrases.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(parts)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        found = found.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
+    return found.drop("part")
+
+
 def strongest_phrases(docs: DataFrame, best: int = 2000, least: int = 30, text_col: str = "text",
                       lang_col: str = "lang") -> DataFrame:
     """Each language's ``best`` phrases: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``.
@@ -225,11 +238,11 @@ def strongest_phrases(docs: DataFrame, best: int = 2000, least: int = 30, text_c
         return known[:-1] & known[1:]
 
     pairs = staged(_scored(_counted(rows, 2, twos).where(F.col("a") >= least), 2, words), "phrases-of-2")
-    order, settled, wanted = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"), [], 2 * best
+    settled, wanted = [], 2 * best
     left = pairs.select("lang").distinct()
     while not left.isEmpty():
-        top = pairs.join(F.broadcast(left), "lang").withColumn("i", F.row_number().over(order)).where(F.col("i") <= wanted)
-        floors = staged(top.groupBy("lang").agg(F.when(F.count("i") == wanted, F.min("score")).otherwise(0).alias("floor")), "floors")
+        top = _ranked(pairs.join(F.broadcast(left), "lang"), wanted)
+        floors = staged(top.groupBy("lang").agg(F.when(F.count("rank") == wanted, F.min("score")).otherwise(0).alias("floor")), "floors")
         found = staged(_grown(rows.join(F.broadcast(floors.select("lang")), "lang", "left_semi"), words, pairs, floors, least),
                        "phrases-settled")
         enough = found.groupBy("lang").count().where(F.col("count") >= best).select("lang")
@@ -239,5 +252,4 @@ def strongest_phrases(docs: DataFrame, best: int = 2000, least: int = 30, text_c
     out = pairs.select("lang", "phrase", "a", "l", "r", "score").limit(0)
     for found in settled:
         out = out.unionByName(found)
-    ranked = out.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-    return ranked.join(F.broadcast(totals), "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    return _ranked(out, best).join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
