@@ -17,10 +17,13 @@ one byte.  Readers look up four lengths at once for each control byte.
 from __future__ import annotations
 
 import os
+import string
 import struct
+import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +37,8 @@ from trendline.llm.staging import staged
 FILE_TOKENS = 32_000_000
 #: Words whose tokens a task keeps at hand.
 KNOWN_WORDS = 1_000_000
-#: Punctuation that ends words.
-_CLOSING = b".,;:!?"
+#: Capitals whose lower case is several characters or depends on their neighbours.
+_CONTEXT = frozenset("\u0130\u03a3")
 #: Null mark, id and number of tokens that each record begins with.
 _HEAD = "<BqI"
 #: The four lengths that each control byte stands for.
@@ -54,31 +57,44 @@ def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     may hold one keep theirs.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     model, known = Tokenizer.from_str(tokenizer), {}
+    # Words of letters only need no patterns to clean and part them, which take longer than merging them.
+    spaced = Tokenizer.from_str(tokenizer)
+    spaced.normalizer = None
+    spaced.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
     vocabulary, suffix = model.get_vocab(), getattr(model.model, "end_of_word_suffix", None)
     last = np.zeros(1 + max(vocabulary.values()), bool)  # tokens that end a run of letters
     last[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
     special = [t.content.encode().lower() for t in model.get_added_tokens_decoder().values()]
+    closing = bytes(c for c in string.punctuation.encode() if not any(c in t for t in special))
 
     def split(text: str) -> list[bytes]:
         raw = text.encode()
         low = raw.lower()
         return (raw if any(t in low for t in special) else low).replace(b"\n", b" ").split(b" ")
 
-    def learn(new: list[str]) -> None:
-        new.sort(key=str.isalpha)
-        for at in range(0, len(new), 1000):
-            words = new[at:at + 1000]
-            text = " ".join(words)
-            ids = np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-            cuts = np.flatnonzero(last[ids]) + 1
-            if len(cuts) != len(words) or not words[0].isalpha():  # some word is several, or none
-                offsets = model.encode(text, add_special_tokens=False).offsets
-                cuts = np.searchsorted(np.array([a for a, _ in offsets]), np.cumsum([len(w) + 1 for w in words]))
-            cuts, ids = (4 * cuts).tolist(), ids.tobytes()
-            known.update({w.encode(): ids[a:b] for w, a, b in zip(words, [0, *cuts[:-1]], cuts, strict=True)})
+    def learn(new: list[bytes]) -> None:
+        if not new:
+            return
+        texts = b" ".join(new).decode().split(" ")
+        for plain in (True, False):
+            chosen = [t.isalpha() == plain for t in texts]
+            words, parts = list(compress(new, chosen)), list(compress(texts, chosen))
+            for at in range(0, len(words), 1000):
+                part = parts[at:at + 1000]
+                text = " ".join(part)
+                simple = plain and not _CONTEXT.intersection(text) and unicodedata.is_normalized("NFC", text)
+                use, text = (spaced, text.lower()) if simple else (model, text)
+                ids = np.array(use.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+                cuts = np.flatnonzero(last[ids]) + 1
+                if len(cuts) != len(part) or not plain:  # some word is several, or none
+                    offsets = model.encode(text, add_special_tokens=False).offsets
+                    cuts = np.searchsorted(np.array([a for a, _ in offsets]), np.cumsum([len(t) + 1 for t in part]))
+                cuts, ids = (4 * cuts).tolist(), ids.tobytes()
+                known.update(zip(words[at:at + 1000], map(ids.__getitem__, map(slice, [0, *cuts[:-1]], cuts)), strict=True))
 
     def encode(texts: list[str]) -> list[bytes]:
         rows = [split(t) for t in texts]
@@ -86,13 +102,13 @@ def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
             known.clear()
         new, closed = set(), []
         for word in set().union(*rows).difference(known):
-            bare = word.rstrip(_CLOSING)
+            bare = word.rstrip(closing)
             if len(bare) < len(word) and bare[-1:].isalnum():
                 closed.append((word, bare, word[len(bare):]))
                 new.update(closed[-1][1:])
             else:
                 new.add(word)
-        learn([w.decode() for w in new.difference(known)])
+        learn(list(new.difference(known)))
         known.update([(word, known[bare] + known[end]) for word, bare, end in closed])
         return [b"".join(map(known.__getitem__, words)) for words in rows]
 
@@ -138,27 +154,32 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int,
     tail = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, press = word_encoder(tokenizer), zstandard.ZstdCompressor(level=1)
+        words, press, total = word_encoder(tokenizer), zstandard.ZstdCompressor(level=1), np.zeros(1, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 ids = [x + tail for x in words([t or "" for t in part.column(1).to_pylist()])]
+                found = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(total))
+                found[:len(total)] += total
+                total = found
                 yield pa.record_batch({"doc_id": part.column(0), "n": pa.array([len(x) // 4 for x in ids], pa.int64()),
-                                       "ids": pa.array([press.compress(x) for x in ids], pa.binary())})
+                                       "ids": pa.array([press.compress(x) for x in ids], pa.binary()),
+                                       "counts": pa.nulls(len(ids), pa.binary())})
+        yield pa.record_batch({"doc_id": pa.array([None], pa.int64()), "n": pa.array([0], pa.int64()), "ids": pa.array([b""]),
+                               "counts": pa.array([total.astype("<i8").tobytes()])})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1, np.int64)
         for batch in batches:
             for x in batch.column(0).to_pylist():
-                found = np.bincount(np.frombuffer(zstandard.decompress(x), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"id": pa.array(seen, pa.int64()), "n": pa.array(total[seen], pa.int64())})
+                total = np.frombuffer(x, "<i8")
+                seen = np.flatnonzero(total)
+                yield pa.record_batch({"id": pa.array(seen, pa.int64()), "n": pa.array(total[seen], pa.int64())})
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    encoded = staged(rows.mapInArrow(encode, "doc_id long, n long, ids binary"), "token-ids")
-    ranked = (encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    # Beside the documents there is one row for each task, with how often it saw each token.
+    staged_rows = staged(rows.mapInArrow(encode, "doc_id long, n long, ids binary, counts binary"), "token-ids")
+    encoded = staged_rows.where("counts is null").drop("counts")
+    ranked = (staged_rows.select("counts").where("counts is not null").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "id").toArrow())  # at most the vocabulary
     ids = ranked["id"].to_numpy().astype(np.uint32)
     rank = np.zeros(int(ids.max()) + 1 if len(ids) else 1, np.uint32)
