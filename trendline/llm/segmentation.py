@@ -48,11 +48,17 @@ class Pieces:
         self.known = {reader.id_to_piece(i).replace("▁", " "): (i, -math.log(rank + 2.7)) for rank, i in enumerate(order)}
         self.longest = max(map(len, self.known), default=1)
         self.rare = -math.log(len(order) + 2.7)
-        self.texts = {i: p.encode() for p, (i, _) in self.known.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        texts = {i: p.encode() for p, (i, _) in self.known.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        #: The bytes of all pieces in a row, and for every id where its own begin and how many they are.
+        self.letters = np.frombuffer(b"".join(texts.get(i, b"") for i in ids), np.uint8)
+        self.sizes = np.array([len(texts.get(i, b"")) for i in ids], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``, without the space that every text begins with."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ``ids``, without the space that every text begins with; ids without text give none."""
+        sizes = self.sizes[ids]
+        moved = np.repeat(self.starts[ids] - np.cumsum(sizes) + sizes, sizes)
+        return self.letters[moved + np.arange(len(moved))].tobytes().decode("utf-8", "replace")[1:]
 
 
 def _runs(points: np.ndarray) -> Iterator[np.ndarray]:
@@ -291,14 +297,14 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int
                 words = [_CHUNK.findall(" " + t) if t else [] for t in texts]
                 if len(store.to) > KNOWN_EDGES:
                     store.clear()
-                store.add(list({w for row in words for w in row if w not in store.roots}))
+                store.add(list(set().union(*words).difference(store.roots)))
                 table = store.views()
-                roots = [np.array([store.roots[w] for w in row], np.int64) for row in words]
+                roots = [np.array(list(map(store.roots.__getitem__, row)), np.int64) for row in words]
                 drawn = draw(table, roots, [x & (2**63 - 1) for x in part.column(2).to_pylist()], k)
                 for key, text, found in zip(part.column(0).to_pylist(), texts, drawn, strict=True):
                     for i, (ids, log, share) in enumerate(found):
                         ids = _spelled(ids, pieces)
-                        rows.append((key, i + 1, ids, log, share, pieces.decode(ids.tolist()) == text))
+                        rows.append((key, i + 1, ids, log, share, pieces.decode(ids) == text))
                 del table
                 keys, numbers, ids, logs, shares, same = zip(*rows, strict=True)
                 yield pa.record_batch({
@@ -329,6 +335,6 @@ def decoded(ids: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         pieces = Pieces(model)
-        return pa.array([None if ids is None else pieces.decode(ids) for ids in rows.to_pylist()], pa.string())
+        return pa.array([None if ids is None else pieces.decode(np.array(ids, np.int64)) for ids in rows.to_pylist()], pa.string())
 
     return decode(ids)
