@@ -35,6 +35,8 @@ from trendline.operators.components import connected_components
 CELLS = 1 << 16
 #: Bits of the parity bitmap that every set has, and of a second one for sets too large for the first.
 BITS, WIDE_BITS = 1024, 8192
+#: Pairs of one node that a task compares; those of a node with many more are dealt over several tasks.
+TASK_PAIRS = 100
 
 
 def _frequencies(rows: DataFrame, k: int) -> np.ndarray:
@@ -141,6 +143,17 @@ def _sets(rows: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
         build, f"node {rows.schema['doc_id'].dataType.simpleString()}, grams array<long>")
 
 
+def _tasks_of_hubs(pairs: DataFrame) -> DataFrame:
+    """Over how many ``tasks`` the pairs of each ``v`` with very many of them are dealt.
+
+    Each of those nodes has over a thousandth of all pairs, so they are fewer
+    than a thousand, and their sets are copied once for every TASK_PAIRS pairs at most.
+    """
+    most, n = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col("n")
+    hubs = pairs.groupBy("v").agg(F.count("v").alias("n")).where((n > TASK_PAIRS) & (n * 1000 > pairs.count()))
+    return F.broadcast(hubs.select("v", F.least(F.lit(most), F.ceil(n / TASK_PAIRS)).cast("int").alias("tasks")))
+
+
 def _linked(pairs: DataFrame, marks: DataFrame, rows: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (u, v) whose exact similarity reaches the threshold."""
     sizes = F.struct("n", "bits", "wide")
@@ -155,8 +168,12 @@ def _linked(pairs: DataFrame, marks: DataFrame, rows: DataFrame, k: int, percent
     sets = staged(_sets(rows, nodes, k), "ngram-sets")
     left = sets.select(F.col("node").alias("u"), F.col("grams").alias("x"))
     right = sets.select(F.col("node").alias("v"), F.col("grams").alias("y"))
+    tasks = _tasks_of_hubs(pairs)
+    shared = F.coalesce("tasks", F.lit(1))
+    dealt = pairs.join(tasks, "v", "left").select("u", "v", F.pmod(F.xxhash64("u"), shared).cast("int").alias("task"))
+    right = right.join(tasks, "v", "left").select("v", "y", F.explode(F.sequence(F.lit(0), shared - 1)).alias("task"))
     both = F.size(F.array_intersect("x", "y"))
-    return staged(pairs.join(left, "u").join(right, "v")
+    return staged(dealt.join(left, "u").join(right, ["v", "task"])
                   .where(both * (100 + percent) >= percent * (F.size("x") + F.size("y"))).select("u", "v").distinct(),
                   "ngram-links")
 
