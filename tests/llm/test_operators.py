@@ -72,6 +72,12 @@ def test_jaccard_components_equal_all_pairs(spark, k, percent):
     assert sorted(map(tuple, found.collect())) == components(texts, k, percent)
 
 
+def test_jaccard_components_of_a_large_group(spark):
+    texts = [f"{made_up(1)} end{i}" for i in range(2 * ngram_join.TASK_PAIRS + 50)] + [made_up(2), made_up(3)]
+    found = ngram_join.jaccard_components(documents(spark, texts))
+    assert sorted(map(tuple, found.collect())) == components(texts, 5, 80)
+
+
 def test_jaccard_components_of_nothing(spark):
     assert ngram_join.jaccard_components(documents(spark, [])).count() == 0
 
