@@ -188,3 +188,19 @@ def test_snapshot_streams_over_several_arrivals(spark, name):
     work = tempfile.mkdtemp(prefix="stream-")
     out = getattr(landing, name)(spark, source, f"{work}/t", f"{work}/c", max_files_per_trigger=1)
     assert_same(out, root, landing.STREAM_SQL[name])
+
+
+def test_partitioned_writes_shuffle_whole_rows_once(spark):
+    rows = [(i, "big" if i < 10 else None if i < 13 else "small") for i in range(15)]
+    df = spark.createDataFrame(rows, "id int, slice string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        found = storage.dealt(df, ["slice"], rows_per_file=4)
+        tasks = found.withColumn("task", F.spark_partition_id()).collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r.id, r.slice) for r in tasks) == rows
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    assert 1 < len({r.task for r in tasks if r.slice == "big"}) <= 3
+    assert all(len({r.task for r in tasks if r.slice == s}) == 1 for s in (None, "small"))

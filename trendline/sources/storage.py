@@ -17,6 +17,8 @@ credentials.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,29 +63,34 @@ def read_documents(spark: SparkSession, root: str, day: str | None = None) -> Da
 
 
 ROWS_PER_FILE = 2_000_000
+#: Rows that a write task can sort in memory.
+ROWS_PER_TASK = 300_000
 
 
-def bucketed(df: DataFrame, keys: list[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rows tagged with a write ``bucket`` so that no partition key is written by one task alone.
+def dealt(df: DataFrame, keys: list[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rows dealt to write tasks by ``keys``, so that no key is written by more tasks than its size needs.
 
-    Rows per key are counted first (narrow, partially aggregated); a key with
-    n rows gets ceil(n / rows_per_file) hash buckets.  Small keys stay in one
-    bucket, and so in one file; a hot key is spread over as many writers as
-    its size needs.
+    Rows per key are counted first (narrow, partially aggregated).  A small key
+    stays in one task, and so in one file; one with n rows, more than
+    ``rows_per_file``, is spread over ceil(n / rows_per_file) hash buckets.
+    Only these few keys are looked up, so that whole rows are shuffled once.
+    The tasks grow in number with the rows, so that each sorts its share in memory.
     """
-    sizes = df.groupBy(*keys).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_buckets"))
-    sizes = sizes.select(*[F.col(c).alias(f"_key_{c}") for c in keys], "_buckets")
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    buckets = F.ceil(F.col("_rows") / F.lit(rows_per_file)).cast("int")
+    large = F.when(F.col("_rows") > rows_per_file, F.struct(*[F.col(c).alias(f"_key_{c}") for c in keys], buckets.alias("_buckets")))
+    counted = sizes.agg(F.sum("_rows").alias("rows"), F.collect_list(large).alias("large"))
+    rows, found = counted.first()
+    tasks = max(write_tasks(df), math.ceil((rows or 0) / ROWS_PER_TASK))
+    if not found:
+        return df.repartition(tasks, *keys)
+    split = df.sparkSession.createDataFrame(found, counted.schema["large"].dataType.elementType)
     on = F.lit(True)
     for c in keys:
         on = on & F.col(c).eqNullSafe(F.col(f"_key_{c}"))
-    tagged = df.join(sizes, on, "left").select(*df.columns, "_buckets")
-    return tagged.withColumn("bucket", F.pmod(F.xxhash64(*df.columns), F.col("_buckets"))).drop("_buckets")
-
-
-def slice_layout(facts: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Fact rows tagged with a write bucket per (extract_date, country_code) slice."""
-    return bucketed(facts.select(*FACT_COLUMNS), SLICE_COLUMNS, rows_per_file)
+    bucket = F.pmod(F.xxhash64(*df.columns), F.coalesce("_buckets", F.lit(1)))
+    tagged = df.join(F.broadcast(split), on, "left").select(*df.columns, bucket.alias("_bucket"))
+    return tagged.repartition(tasks, *keys, "_bucket").drop("_bucket")
 
 
 def write_tasks(df: DataFrame) -> int:
@@ -95,10 +102,8 @@ def write_tasks(df: DataFrame) -> int:
 def _facts_writer(facts: DataFrame):
     # An explicit task count keeps the write parallel however small the data
     # (adaptive coalescing would otherwise fold thousands of slice files into
-    # one task); slice and bucket keep each file to one slice.
-    laid = slice_layout(facts)
-    return (laid.repartition(write_tasks(laid), *SLICE_COLUMNS, "bucket").drop("bucket").write
-            .partitionBy(*SLICE_COLUMNS))
+    # one task).
+    return dealt(facts.select(*FACT_COLUMNS), SLICE_COLUMNS).write.partitionBy(*SLICE_COLUMNS)
 
 
 def append_facts(facts: DataFrame, path: str) -> None:

@@ -126,8 +126,7 @@ class SliceUpsert:
         if newer.isEmpty():
             return
         docs = batch.join(newer.select("doc_id"), "doc_id", "left_semi")
-        rows = storage.bucketed(self._rows(docs), ["slice"])
-        (rows.repartition(storage.write_tasks(rows), "slice", "bucket").drop("bucket").write.mode("overwrite")
+        (storage.dealt(self._rows(docs), ["slice"]).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("slice").parquet(self.data_path))
         newer.write.mode("append").parquet(self.log_path)
 
