@@ -61,9 +61,9 @@ def _told_apart(docs: DataFrame) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One sampled segmentation of each document as token ids, checked against the text."""
+    """Two distinct sampled segmentations of each document as token ids, checked against the text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return segmentation.sample_segmentations(docs, model, k=1)
+    return segmentation.sample_segmentations(docs, model, k=2)
 
 
 STAGES = [

@@ -292,6 +292,13 @@ def test_inclusion_scores_make_sums_unbiased():
     assert abs(total - 1) < 0.02 and all(len(found) == 2 for found in drawn)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+def test_last_stage_draws_distinct_segmentations(spark):
+    found = corpus_pipeline.encoded(spark, documents(spark, [made_up(i) for i in range(6)]), "").collect()
+    assert sorted((r.doc_id, r.sample) for r in found) == [(i, n) for i in range(6) for n in (1, 2)]
+    assert len({(r.doc_id, tuple(r.ids)) for r in found}) == 12 and all(r.restored for r in found)
+
+
 def test_stages_keep_columns_of_any_name(spark):
     docs = documents(spark, [made_up(i) for i in range(6)]).withColumns({c: F.lit(c) for c in ("copies", "row", "document", "_row")})
     for stage in (corpus_pipeline.distinct, corpus_pipeline.balanced):
