@@ -98,6 +98,22 @@ def test_byte_tokens_equal_another_encoder(spark):
     assert b"".join(bytes(r[0]) for r in part.select(byte_bpe.decoded(F.col("ids"), file)).collect() if r[0] is not None) == "한".encode()
 
 
+def test_reading_byte_tokens_takes_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    with open(f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken", "rb") as lines:
+        table = lines.read()
+    rows = pa.array([list(range(300 + i % 7)) for i in range(10_000)] + [None, []], pa.list_(pa.int32()))
+    tracemalloc.start()
+    found = byte_bpe.read_ids(rows, table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * found.nbytes + 20e6  # no merging model and no second copy of the texts
+    assert found[0] == found[7] and len(found[0].as_py()) < len(found[1].as_py()) and found[-2:].to_pylist() == [None, b""]
+
+
 def plain_phrases(rows, best, least):
     count, total = {}, Counter()
     for lang, text in rows:

@@ -41,12 +41,27 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in own} | {b: chr(0x100 + i) for i, b in enumerate(rest)}
 
 
+def _read(table: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks, from lines of base64 and rank."""
+    return {base64.b64decode(token): int(n) for token, n in map(bytes.split, table.splitlines())}
+
+
+class Tokens:
+    """The bytes of every token in a row, and for each rank where its own begin and how many they are."""
+
+    def __init__(self, table: bytes) -> None:
+        rank = _read(table)
+        sizes = np.zeros(1 + max(rank.values(), default=-1), np.int64)
+        sizes[list(rank.values())] = [len(t) for t in rank]
+        self.sizes, self.begins = sizes, np.cumsum(sizes) - sizes
+        self.data = np.frombuffer(b"".join(sorted(rank, key=rank.get)), np.uint8)
+
+
 class Ranks:
-    """A vocabulary in which a token's rank is its id: lines of base64 and rank."""
+    """A vocabulary in which a token's rank is its id, as a model that merges pieces of text."""
 
     def __init__(self, table: bytes) -> None:
-        letters = byte_letters()
-        rank = {base64.b64decode(token): int(n) for token, n in map(bytes.split, table.splitlines())}
+        letters, rank = byte_letters(), _read(table)
         spelled = {token: "".join(map(letters.__getitem__, token)) for token in rank}
         # Any two tokens that make a token may merge, whatever they are themselves made of.
         merges = [(spelled[t[:i]], spelled[t[i:]]) for t in sorted(rank, key=rank.get) for i in range(1, len(t))
@@ -54,11 +69,6 @@ class Ranks:
         self.apart = 1 + max(rank.values(), default=-1)
         self.model = Tokenizer(BPE(vocab={**{spelled[t]: n for t, n in rank.items()}, _APART: self.apart}, merges=merges))
         self.letters, self.lines = letters, letters | {ord(_APART): _APART}
-        back = {c: b for b, c in letters.items()}
-        sizes = np.zeros(self.apart, np.int64)
-        sizes[list(rank.values())] = [len(t) for t in rank]
-        self.sizes, self.begins = sizes, np.cumsum(sizes) - sizes
-        self.data = np.array([back[c] for token in sorted(rank, key=rank.get) for c in spelled[token]], np.uint8)
 
         # Some tokens are not what their characters merge to; a piece that is one stays whole all the same.
         tokens = [t for t in rank if _APART.encode() not in t]
@@ -91,6 +101,12 @@ def _ranks(table: bytes) -> Ranks:
     return Ranks(table)
 
 
+@cache
+def _tokens(table: bytes) -> Tokens:
+    """For tasks that only read ids, as the merging model takes much more memory."""
+    return Tokens(table)
+
+
 def _words(text: str) -> list[str]:
     """``text`` cut before the spaces that follow something other than white space."""
     if _WIDE.search(text):
@@ -135,6 +151,12 @@ def _flat(rows: pa.Array) -> tuple[np.ndarray, list[int]]:
     return rows.flatten().to_numpy(), [0, *ends.tolist()]
 
 
+def _cut(data: np.ndarray | bytearray, ends: list[int], rows: pa.Array) -> pa.Array:
+    """A binary column of the parts of ``data`` between ``ends``, null where ``rows`` is; the bytes are not copied."""
+    found = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(data)])
+    return pc.if_else(rows.is_valid(), found, pa.scalar(None, pa.binary())) if rows.null_count else found
+
+
 def _parts(rows: pa.Array) -> Iterator[pa.Array]:
     for at in range(0, len(rows), 256):
         yield rows.slice(at, 256)
@@ -154,9 +176,11 @@ def encoded(text: Column, ranks_file: str, pattern: str) -> Column:
     table = _table(ranks_file)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = encoder(table, pattern)
-        return lists([np.frombuffer(x, "<i4") for part in _parts(texts) for x in convert([t or "" for t in part.to_pylist()])], pa.int32())
+        for texts in batches:
+            for part in _parts(texts):  # handed on at once, so that a task never holds the ids of a whole batch
+                yield lists([np.frombuffer(x, "<i4") for x in convert([t or "" for t in part.to_pylist()])], pa.int32())
 
     # Otherwise every expression that uses the ids would encode the text anew.
     return encode.asNondeterministic()(text)
@@ -168,7 +192,7 @@ def token_starts(text: Column, ids: Column, ranks_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def find(texts: pa.Array, rows: pa.Array) -> pa.Array:
-        sizes, out = _ranks(table).sizes, []
+        sizes, out = _tokens(table).sizes, []
         (offsets, data), (found, ends) = utf8(texts), _flat(rows)
         for a, b, i, j in zip(offsets[:-1].tolist(), offsets[1:].tolist(), ends[:-1], ends[1:], strict=True):
             character, lengths = np.cumsum((data[a:b] & 0xC0) != 0x80) - 1, sizes[found[i:j]]
@@ -178,6 +202,18 @@ def token_starts(text: Column, ids: Column, ranks_file: str) -> Column:
     return find(text, ids)
 
 
+def read_ids(rows: pa.Array, table: bytes) -> pa.Array:
+    """The bytes of each row of ids, built in one buffer, part by part."""
+    tokens, out, cuts = _tokens(table), bytearray(), [0]
+    for part in _parts(rows):
+        found, ends = _flat(part)
+        sizes = tokens.sizes[found]
+        upto = np.concatenate(([0], np.cumsum(sizes)))
+        cuts += (len(out) + upto[ends[1:]]).tolist()
+        out += tokens.data[np.repeat(tokens.begins[found] - upto[:-1], sizes) + np.arange(upto[-1])].tobytes()
+    return _cut(out, cuts, rows)
+
+
 def decoded(ids: Column, ranks_file: str) -> Column:
     """Bytes that a column of id arrays stands for; null stays null.
 
@@ -188,15 +224,7 @@ def decoded(ids: Column, ranks_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        ranks, out = _ranks(table), []
-        for part in _parts(rows):
-            found, ends = _flat(part)
-            sizes = ranks.sizes[found]
-            upto = np.concatenate(([0], np.cumsum(sizes)))
-            data = ranks.data[np.repeat(ranks.begins[found] - upto[:-1], sizes) + np.arange(upto[-1])].tobytes()
-            cuts = upto[ends].tolist()
-            out += [data[a:b] if known else None for a, b, known in zip(cuts[:-1], cuts[1:], part.is_valid().to_pylist(), strict=True)]
-        return pa.array(out, pa.binary())
+        return read_ids(rows, table)
 
     return decode(ids)
 
@@ -207,8 +235,6 @@ def little_endian(ids: Column) -> Column:
     @F.arrow_udf("binary")
     def write(rows: pa.Array) -> pa.Array:
         found, ends = _flat(rows)
-        data = found.astype("<u4").tobytes()
-        return pa.array([data[4 * a:4 * b] if known else None
-                         for a, b, known in zip(ends[:-1], ends[1:], rows.is_valid().to_pylist(), strict=True)], pa.binary())
+        return _cut(found.astype("<i4", copy=False), [4 * end for end in ends], rows)
 
     return write(ids)
