@@ -293,6 +293,19 @@ def test_inclusion_scores_make_sums_unbiased():
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+def test_lattices_of_many_words_are_built_in_little_memory():
+    import tracemalloc
+
+    with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as file:
+        lattices = segmentation.Lattices(segmentation.Pieces(file.read()))
+    words = [f" {'interest' * 2}{i}" for i in range(30_000)]
+    tracemalloc.start()
+    lattices.add(words)
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(lattices.roots) == len(words) and peak < 2.5 * kept
+
+
 def test_last_stage_draws_distinct_segmentations(spark):
     found = corpus_pipeline.encoded(spark, documents(spark, [made_up(i) for i in range(6)]), "").collect()
     assert sorted((r.doc_id, r.sample) for r in found) == [(i, n) for i in range(6) for n in (1, 2)]

@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from trendline.llm.arrow_text import lists, mix
 
 #: Lattice edges a task keeps at hand.
-KNOWN_EDGES = 6_000_000
+KNOWN_EDGES = 2_000_000
+#: Words whose lattices are built at once.
+WORDS_AT_ONCE = 4096
 _CHUNK = re.compile(" *[^ ]+| +")
 
 
@@ -104,8 +106,10 @@ class Lattices:
 
     def add(self, words: list[str]) -> None:
         """Build the lattices of ``words``, none of them known yet or empty."""
-        if not words:
-            return
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            self._build(words[i:i + WORDS_AT_ONCE])
+
+    def _build(self, words: list[str]) -> None:
         lengths = np.array([len(w) for w in words])
         ends = np.cumsum(lengths)
         points = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
