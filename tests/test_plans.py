@@ -5,6 +5,7 @@ from __future__ import annotations
 from tests.conftest import data_dir
 from trendline import jobs
 from trendline.operators import summaries, transform
+from trendline.sources import snapshots as sn
 from trendline.sources import tables
 
 
@@ -44,3 +45,12 @@ def test_both_summaries_scan_once(spark):
 def test_pandas_udf_only_in_text_normalisation(spark):
     plan = _plan(jobs.tag_frequency(spark, data_dir("sf0.01")))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_version_choice_shuffles_no_videos(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        plan = _plan(sn.chosen_versions(tables.snapshots(spark, data_dir("sf0.01")), usable_only=True))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -3,8 +3,8 @@
 A path (``<extract_date>/<country_code>.json``) may be written several times;
 every write is a row with its own ``doc_id`` and ``landed_at``.  Version choice
 runs on narrow columns only (path, landed_at, doc_id and the element ids, read
-through nested-column pruning) and the chosen ids are joined back, so the
-wide ``videos`` arrays are shuffled at most once.
+through nested-column pruning) and the chosen ids, one number per path, are
+broadcast back, so the wide ``videos`` arrays are not shuffled.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def chosen_doc_ids(snaps: DataFrame, usable_only: bool) -> DataFrame:
 def chosen_versions(snaps: DataFrame, usable_only: bool) -> DataFrame:
     """The snapshot rows chosen by :func:`chosen_doc_ids`, all columns kept."""
     ids = chosen_doc_ids(snaps, usable_only).select("doc_id")
-    return snaps.join(ids, "doc_id", "left_semi")
+    return snaps.join(F.broadcast(ids), "doc_id", "left_semi")
 
 
 def slice_date(extract_date: Column) -> Column:
