@@ -168,3 +168,34 @@ def test_positions_moved_between_days(spark):
     snaps = spark.createDataFrame([snap(1, "2024-03-01", "ab"), snap(2, "2024-03-02", "ba")], SNAPSHOT_TABLE)
     found = transform.chart_position_moves(snaps)
     assert found.count() == 2
+
+
+def test_a_day_is_written_by_one_task_and_large_slices_by_several(spark, tmp_path, monkeypatch):
+    days = [DAY + dt.timedelta(n) for n in range(8)] + [None]
+    rows = [{"extract_date": d, "country_code": c, "video_id": v} for d in days for c in ("DE", "FR", "US", None) for v in "ab"]
+    storage.write_facts(facts(spark, rows), str(tmp_path / "facts"))
+    tasks = {}
+    for file in (tmp_path / "facts").glob("*/*/*.parquet"):
+        tasks.setdefault(file.parts[-3], []).append(file.name.split("-")[1])
+    assert len(tasks) == len(days) and all(len(t) == 4 and len(set(t)) == 1 for t in tasks.values())
+
+    monkeypatch.setattr(storage, "ROWS_PER_FILE", 20)
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 10)
+    rows += [{"extract_date": DAY, "country_code": "DE", "video_id": str(i)} for i in range(50)]
+    storage.write_facts(facts(spark, rows), str(tmp_path / "more"))
+    files = {d: len(list((tmp_path / "more" / f"extract_date={DAY}" / f"country_code={d}").glob("*.parquet"))) for d in ("DE", "FR")}
+    assert 1 < files["DE"] <= 3 and files["FR"] == 1
+    columns = ["extract_date", "country_code", "video_id"]
+    assert values(storage.read_facts(spark, str(tmp_path / "more")), *columns) == values(facts(spark, rows), *columns)
+
+
+def test_rows_of_one_video_lie_together_when_facts_are_dealt(spark):
+    rows = [{"extract_date": DAY + dt.timedelta(i % 8), "country_code": f"C{i % 5}", "video_id": str(i % 7)} for i in range(600)]
+    dealt = storage.dealt_facts(facts(spark, rows).coalesce(1)).withColumn("task", F.spark_partition_id())
+    # as in a write, which sorts by slice afterwards
+    plan = dealt.sortWithinPartitions("extract_date", "country_code")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 2 and plan.index("Exchange shuffle") < plan.index("Sort [video_id")
+    found = {}
+    for r in dealt.collect():
+        found.setdefault(r.task, []).append(r.video_id)
+    assert all(videos == sorted(videos) for videos in found.values()) and sum(map(len, found.values())) == 600

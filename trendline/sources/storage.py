@@ -99,11 +99,43 @@ def write_tasks(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def dealt_facts(facts: DataFrame) -> DataFrame:
+    """Fact rows dealt to write tasks by day, so that they take little room on their way.
+
+    A video charts in many regions on one day, with the same long texts.  Rows
+    are sorted by video where they are read and a day's regions go to one task,
+    so that equal texts lie side by side and are compressed away.  Slices are
+    counted first: days of more than ``ROWS_PER_TASK`` rows take several tasks,
+    small ones share one, and a slice has ceil(rows / ``ROWS_PER_FILE``) files at most.
+    """
+    sizes = facts.groupBy(*SLICE_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    large = F.when(F.col("rows") > ROWS_PER_FILE, F.struct("country_code", F.ceil(F.col("rows") / ROWS_PER_FILE).cast("int").alias("files")))
+    days = sizes.groupBy("extract_date").agg(F.sum("rows").alias("rows"), F.collect_list(large).alias("large")).orderBy("extract_date").collect()
+    if not days:
+        return facts
+    spark = facts.sparkSession
+    share = min(ROWS_PER_TASK, math.ceil(sum(d["rows"] for d in days) / write_tasks(facts)))
+    least = math.ceil(spark.sparkContext.defaultParallelism / len(days))  # few days are split to keep all cores busy
+    places, tasks, room = [], 0, 0
+    for day in days:
+        parts = max(least, math.ceil(day["rows"] / ROWS_PER_TASK))
+        if parts > 1 or day["rows"] > room:
+            tasks, room = tasks + parts, share if parts == 1 else 0
+        room -= day["rows"]
+        places.append((day["extract_date"], tasks - parts, parts, day["large"]))
+    places = spark.createDataFrame(places, "_day date, _first int, _parts int, _large array<struct<country_code: string, files: int>>")
+    placed = facts.join(F.broadcast(places), F.col("extract_date").eqNullSafe(F.col("_day")), "left").sortWithinPartitions("video_id")
+    files = F.get(F.filter("_large", lambda x: x["country_code"].eqNullSafe(F.col("country_code"))), F.lit(0))["files"]
+    # The read task's number spreads repeated rows of a large slice.  It also keeps the sort above, which
+    # the optimizer would drop in favour of the writer's own.
+    file = F.pmod(F.xxhash64("video_id") + F.spark_partition_id(), F.coalesce(files, F.lit(1)))
+    task = F.col("_first") + F.pmod(F.xxhash64("country_code", file), F.col("_parts")).cast("int")
+    return placed.select(*facts.columns, task.alias("_task")).repartitionById(tasks, "_task").drop("_task")
+
+
 def _facts_writer(facts: DataFrame):
-    # An explicit task count keeps the write parallel however small the data
-    # (adaptive coalescing would otherwise fold thousands of slice files into
-    # one task).
-    return dealt(facts.select(*FACT_COLUMNS), SLICE_COLUMNS).write.partitionBy(*SLICE_COLUMNS)
+    # Slices are small files of long texts, which zstd stores in two thirds of snappy's room.
+    return dealt_facts(facts.select(*FACT_COLUMNS)).write.option("compression", "zstd").partitionBy(*SLICE_COLUMNS)
 
 
 def append_facts(facts: DataFrame, path: str) -> None:
